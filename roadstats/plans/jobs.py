@@ -7,7 +7,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadstats.plans import analyses as A
+from roadstats.plans import profiles as P
+from roadstats.plans import quality as Q
 from roadstats.plans import table_operations as O
+from roadstats.session import output_dir
 from roadstats.sources.tables import load_clean, read_table
 
 
@@ -181,3 +184,106 @@ def top_k_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.rank_range(*_clean(spark, data_dir, "units"))
+
+
+# Profiles ---------------------------------------------------------------------------
+
+def fatalities_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.fatalities_by_make(load_clean(spark, data_dir, "persons"),
+                                read_table(spark, data_dir, "units"))
+
+
+def injury_severity_by_body_style(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.injury_severity_by_body_style(load_clean(spark, data_dir, "persons"),
+                                           read_table(spark, data_dir, "units"))
+
+
+def crash_person_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.crash_person_counts(load_clean(spark, data_dir, "persons"))
+
+
+def alcohol_crash_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.alcohol_crash_count(read_table(spark, data_dir, "charges"))
+
+
+def speeding_driver_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.speeding_driver_states(load_clean(spark, data_dir, "persons"),
+                                    read_table(spark, data_dir, "charges"))
+
+
+def top_make_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.top_make_per_state(load_clean(spark, data_dir, "persons"),
+                                read_table(spark, data_dir, "units"))
+
+
+def top_charge_per_body_style(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.top_charge_per_body_style(*_clean(spark, data_dir, "units", "charges"))
+
+
+def units_per_crash_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.units_per_crash_histogram(read_table(spark, data_dir, "units"))
+
+
+def charges_per_unit_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.charges_per_unit_top(load_clean(spark, data_dir, "charges"))
+
+
+def uninsured_severe_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.uninsured_severe_units(load_clean(spark, data_dir, "units"))
+
+
+def restriction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.restriction_profile(load_clean(spark, data_dir, "restrictions"))
+
+
+def endorsement_profile_of_speeders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.endorsement_profile_of_speeders(read_table(spark, data_dir, "charges"),
+                                             read_table(spark, data_dir, "endorsements"))
+
+
+def crashes_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.crashes_per_month(read_table(spark, data_dir, "units"))
+
+
+def unlicensed_driver_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.unlicensed_driver_severity(load_clean(spark, data_dir, "persons"))
+
+
+def charge_text_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.charge_text_counts(load_clean(spark, data_dir, "charges"))
+
+
+def killed_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.killed_by_age_band(load_clean(spark, data_dir, "persons"))
+
+
+def crash_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds the per-crash summary, writes it as a table (replacing an
+    earlier run) and returns the written table."""
+    summary = P.crash_summary(*_clean(spark, data_dir, "units", "persons", "charges"))
+    path = output_dir(spark, "crash_summary")
+    summary.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+# Validation ---------------------------------------------------------------------------
+
+def orphan_person_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the orphan person rows to a quarantine table and returns it."""
+    orphans = Q.orphan_person_rows(load_clean(spark, data_dir, "persons"),
+                                   read_table(spark, data_dir, "units"))
+    path = output_dir(spark, "orphan_person_rows")
+    orphans.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def person_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.person_key_conflicts(load_clean(spark, data_dir, "persons"))
+
+
+def invalid_vin_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splits clean units into a valid table and a quarantine table and
+    returns the quarantined rows with their reason."""
+    _, quarantine = Q.write_vin_quarantine(load_clean(spark, data_dir, "units"),
+                                           output_dir(spark, "units_by_vin"))
+    return spark.read.parquet(quarantine).select("crash_id", "unit_nbr", "vin", "reason")
