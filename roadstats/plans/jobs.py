@@ -10,8 +10,9 @@ from roadstats.plans import analyses as A
 from roadstats.plans import profiles as P
 from roadstats.plans import quality as Q
 from roadstats.plans import table_operations as O
-from roadstats.session import output_dir
-from roadstats.sources.tables import load_clean, read_table
+from roadstats.session import output_dir, scratch_dir
+from roadstats.sources.tables import SCHEMAS, load_clean, read_table
+from roadstats.streaming import streams as S
 
 
 def _clean(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -287,3 +288,44 @@ def invalid_vin_units(spark: SparkSession, data_dir: str) -> DataFrame:
     _, quarantine = Q.write_vin_quarantine(load_clean(spark, data_dir, "units"),
                                            output_dir(spark, "units_by_vin"))
     return spark.read.parquet(quarantine).select("crash_id", "unit_nbr", "vin", "reason")
+
+
+# Streams --------------------------------------------------------------------------------
+# Each runs its stream over the table's files in ``data_dir`` until every
+# file is processed, with state, sink and checkpoint in a fresh folder under
+# the session's working folder, and returns the final result.
+
+def streaming_person_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = scratch_dir(spark, "person_dedup")
+    q = S.start_distinct_rows(S.table_stream(spark, data_dir, "persons", "persons.parquet"),
+                              f"{run}/rows", f"{run}/checkpoint")
+    S.run_to_end(q)
+    return spark.read.schema(SCHEMAS["persons"]).parquet(f"{run}/rows")
+
+
+def streaming_fatality_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = scratch_dir(spark, "fatality_count")
+    counts = S.male_fatality_counts(S.table_stream(spark, data_dir, "persons", "persons.parquet"))
+    S.run_to_end(S.start_running_counts(counts, f"{run}/counts", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/counts")
+
+
+def streaming_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = scratch_dir(spark, "state_counts")
+    counts = S.state_counts(S.table_stream(spark, data_dir, "persons", "persons.parquet"))
+    S.run_to_end(S.start_running_counts(counts, f"{run}/counts", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/counts")
+
+
+def streaming_crashes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = scratch_dir(spark, "crashes_per_day")
+    units = S.table_stream(spark, data_dir, "units", "units.parquet")
+    S.run_to_end(*S.crashes_per_day(spark, units, f"{run}/counts", f"{run}/checkpoint"))
+    return S.read_day_counts(spark, f"{run}/counts")
+
+
+def streaming_charge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = scratch_dir(spark, "charge_alerts")
+    charges = S.table_stream(spark, data_dir, "charges", "charges.parquet")
+    S.run_to_end(S.start_charge_alerts(charges, f"{run}/alerts", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/alerts").select(*SCHEMAS["charges"].names, "kind")

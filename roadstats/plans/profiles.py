@@ -342,3 +342,4 @@ def crash_summary(units: DataFrame, persons: DataFrame, charges: DataFrame) -> D
                     F.coalesce("charges", zero).alias("charges"),
                     F.coalesce("alcohol", F.lit(False)).alias("alcohol"),
                     F.coalesce("speeding", F.lit(False)).alias("speeding")))
+
