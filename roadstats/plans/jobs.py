@@ -7,11 +7,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadstats.plans import analyses as A
+from roadstats.plans import estimates as E
+from roadstats.plans import model as M
 from roadstats.plans import profiles as P
 from roadstats.plans import quality as Q
 from roadstats.plans import table_operations as O
+from roadstats.plans import vehicles as V
 from roadstats.session import output_dir, scratch_dir
-from roadstats.sources.tables import SCHEMAS, load_clean, read_table
+from roadstats.sources.tables import SCHEMAS, TABLES, load_clean, read_table
 from roadstats.streaming import streams as S
 
 
@@ -329,3 +332,26 @@ def streaming_charge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     charges = S.table_stream(spark, data_dir, "charges", "charges.parquet")
     S.run_to_end(S.start_charge_alerts(charges, f"{run}/alerts", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/alerts").select(*SCHEMAS["charges"].names, "kind")
+
+
+# Vehicles, estimates and the risk model ----------------------------------------------------
+
+def repeat_vehicle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.repeat_vehicle_groups(read_table(spark, data_dir, "units"))
+
+
+def approx_distinct_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.approx_distinct_crashes({t: read_table(spark, data_dir, t) for t in TABLES})
+
+
+def approx_top_zip_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.heavy_zip_codes(load_clean(spark, data_dir, "persons"))
+
+
+def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.approx_age_quartiles(load_clean(spark, data_dir, "persons"))
+
+
+def fatality_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.fatality_risk(load_clean(spark, data_dir, "persons"),
+                           load_clean(spark, data_dir, "units"))
