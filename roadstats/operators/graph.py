@@ -24,29 +24,34 @@ from pyspark.sql import functions as F
 
 from roadstats.session import work_dir
 
-_A, _B = F.col("a"), F.col("b")
+
+def _ab():
+    return F.col("a"), F.col("b")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.select("a", "b").union(edges.select(_B.alias("a"), _A.alias("b"))).distinct()
+    ca, cb = _ab()
+    both = edges.select("a", "b").union(edges.select(cb.alias("a"), ca.alias("b"))).distinct()
     smallest = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
-    return (both.where(_B > _A).join(smallest, "a")
-            .select(_B.alias("a"), F.col("m").alias("b")).distinct())
+    return (both.where(cb > ca).join(smallest, "a")
+            .select(cb.alias("a"), F.col("m").alias("b")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    down = edges.select(F.greatest(_A, _B).alias("a"), F.least(_A, _B).alias("b")).distinct()
+    ca, cb = _ab()
+    down = edges.select(F.greatest(ca, cb).alias("a"), F.least(ca, cb).alias("b")).distinct()
     smallest = down.groupBy("a").agg(F.min("b").alias("m"))
-    leaves = (down.join(smallest, "a").select(_B.alias("a"), F.col("m").alias("b"))
-              .where(_A != _B))
+    leaves = (down.join(smallest, "a").select(cb.alias("a"), F.col("m").alias("b"))
+              .where(ca != cb))
     centres = smallest.select("a", F.col("m").alias("b"))
     return leaves.union(centres).distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """Every node has at most one parent and no parent has a parent."""
+    ca, cb = _ab()
     two_parents = edges.groupBy("a").count().where(F.col("count") > 1)
-    chained = edges.join(edges.select(_A.alias("b")).distinct(), "b", "left_semi")
+    chained = edges.join(edges.select(ca.alias("b")).distinct(), "b", "left_semi")
     return two_parents.isEmpty() and chained.isEmpty()
 
 
@@ -59,14 +64,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
     (node ids, order irrelevant).  Isolated nodes are their own component.
     Raises if the rounds have not converged after ``max_rounds``.
     """
+    ca, cb = _ab()
     work_dir(nodes.sparkSession)
-    current = edges.select("a", "b").where(_A != _B).distinct().checkpoint()
+    current = edges.select("a", "b").where(ca != cb).distinct().checkpoint()
     for _ in range(max_rounds):
         current = _small_star(_large_star(current)).checkpoint()
         if _is_star_forest(current):
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    parents = current.select(_A.alias("node"), _B.alias("parent"))
+    parents = current.select(ca.alias("node"), cb.alias("parent"))
     return (nodes.select("node").distinct().join(parents, "node", "left")
             .select("node", F.coalesce("parent", "node").alias("component")))
