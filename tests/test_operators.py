@@ -59,7 +59,7 @@ def test_mentions_ignores_case_not_width_or_invisible(spark):
 
 def test_normalise_text_trims_and_collapses_unicode_space(spark):
     df = spark.createDataFrame(
-        [("  failed to control speed  ",), ("SPEED OVER  LIMIT",), ("a\u200bb",), (None,)],
+        [("  failed to control speed  ",), ("SPEED\u00a0OVER  LIMIT",), ("a\u200bb",), (None,)],
         "c string")
     got = [r.n for r in df.select(normalise_text("c").alias("n")).collect()]
     assert got == ["FAILED TO CONTROL SPEED", "SPEED OVER LIMIT", "A\u200bB", None]
