@@ -11,8 +11,8 @@ DataFrame aggregations and joins:
 
 Rounds repeat until every component is a star around its smallest node,
 which takes a logarithmic number of rounds in practice, however long the
-chains.  Each round's edges are checkpointed to the session's checkpoint
-folder, so lineage stays short and a lost executor only repeats one round.
+chains.  Each round's edges are written to the session's working folder, so
+lineage stays short and a lost executor only repeats one round.
 No step emits all pairs of a neighbourhood: the work per round is linear in
 the number of edges.
 """
@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadstats.session import work_dir
+from roadstats.session import materialize
 
 
 def _ab():
@@ -50,9 +50,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """Every node has at most one parent and no parent has a parent."""
     ca, cb = _ab()
-    two_parents = edges.groupBy("a").count().where(F.col("count") > 1)
-    chained = edges.join(edges.select(ca.alias("b")).distinct(), "b", "left_semi")
-    return two_parents.isEmpty() and chained.isEmpty()
+    two_parents = edges.groupBy("a").count().where(F.col("count") > 1).select("a")
+    chained = edges.join(edges.select(ca.alias("b")).distinct(), "b", "left_semi").select("a")
+    return two_parents.union(chained).isEmpty()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame,
@@ -65,10 +65,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
     Raises if the rounds have not converged after ``max_rounds``.
     """
     ca, cb = _ab()
-    work_dir(nodes.sparkSession)
-    current = edges.select("a", "b").where(ca != cb).distinct().checkpoint()
+    current = materialize(edges.select("a", "b").where(ca != cb).distinct(), "edges")
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
+        current = materialize(_small_star(_large_star(current)), "edges")
         if _is_star_forest(current):
             break
     else:

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadstats.session import work_dir
+from roadstats.session import materialize
 
 
 def frequencies(df: DataFrame, *cols: str, name: str = "n") -> DataFrame:
@@ -102,18 +102,17 @@ def pick_top_per_group(freq: DataFrame, group: str | Sequence[str], col: str,
 def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rnk") -> DataFrame:
     """Number every row of ``df`` in a total ``order`` (1, 2, 3, ...).
 
-    The rows are range-partitioned and sorted, the sorted partitions are
-    checkpointed (so both passes below see exactly the same partitions), each
+    The rows are range-partitioned and sorted, tagged with their partition
+    and position and written once (so both passes below see exactly the same
+    numbering), each
     partition's size is counted, and a row's rank is the number of rows in
     earlier partitions plus its position in its own.  Only one row per
     partition ever gathers in one place.  ``order`` must be total, or ranks
     among tied rows are arbitrary.
     """
-    work_dir(df.sparkSession)
-    staged = (df.orderBy(*order)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_id", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    staged = materialize(df.orderBy(*order)
+                         .withColumn("_part", F.spark_partition_id())
+                         .withColumn("_id", F.monotonically_increasing_id()), "ranked")
     # monotonically_increasing_id() puts the partition index in the upper
     # 31 bits and the row's position within the partition in the lower 33.
     local = F.col("_id") - F.shiftleft(F.col("_part").cast("bigint"), 33)

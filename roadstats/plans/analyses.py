@@ -17,7 +17,6 @@ tables; the tests run it on DuckDB and compare.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ from roadstats.functions.predicates import (
 from roadstats.operators.ranking import (
     count_order, pick_top_per_group, top_rows)
 from roadstats.operators.relations import count_rows
+from roadstats.session import materialize
 from roadstats.sources.tables import UNIT_KEY
 
 KEY = list(UNIT_KEY)
@@ -328,15 +328,15 @@ def speeding_makes(endorsements: DataFrame, charges: DataFrame, units: DataFrame
     clean unit rows, and D as one row per (unit key, licence state, ...)
     weighted by the number of clean person rows.  Both colour and state lists
     are bounded (10 and 25 rows) and broadcast.  V and D are each read twice
-    (to rank, then to filter), so both are persisted; they hold speeding
-    units only, a small share of the inputs, and a lost block is recomputed
-    from its lineage.
+    (to rank, then to filter), so both are written once as small tables in
+    the working folder (:func:`roadstats.session.materialize`); they hold
+    speeding units only, a small share of the inputs.
     """
     speeding = charges.where(mentions("charge", word)).select(*KEY, "charge").distinct()
     endorsed = (endorsements.where(not_in("drvr_lic_endors_id", placeholders))
                 .select(*KEY, "drvr_lic_endors_id").distinct())
     vehicles = rows_per_key(units, "veh_color_id", "veh_make_id", name="_u")
-    v = speeding.join(endorsed, KEY).join(vehicles, KEY).persist(StorageLevel.MEMORY_AND_DISK)
+    v = materialize(speeding.join(endorsed, KEY).join(vehicles, KEY), "speeding_units")
 
     colour_counts = v.groupBy("veh_color_id").agg(
         F.sum("_u").cast("bigint").alias("n"))
@@ -345,7 +345,7 @@ def speeding_makes(endorsements: DataFrame, charges: DataFrame, units: DataFrame
                       "left_semi").drop("_u"))
 
     drivers = rows_per_key(persons, "drvr_lic_state_id", name="_p")
-    d = drivers.join(d_units, KEY).persist(StorageLevel.MEMORY_AND_DISK)
+    d = materialize(drivers.join(d_units, KEY), "speeding_drivers")
     state_counts = weighted_counts(d, "drvr_lic_state_id", weight="_p")
     states = top_rows(state_counts, count_order(["drvr_lic_state_id"]), top_states)
     kept = d.join(F.broadcast(states.select("drvr_lic_state_id")),

@@ -1,13 +1,13 @@
 """Approximate figures: distinct crashes per table, heavy-hitter ZIP codes and
-age quartiles.  All three are single partial-then-final aggregations with
-small, fixed-size per-task state."""
+age quartiles.  Each is a partial-then-final aggregation whose per-task
+state is small (a sketch, or one count per ZIP)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadstats.session import work_dir
+from roadstats.session import materialize
 
 
 def approx_distinct_crashes(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
@@ -31,13 +31,12 @@ def heavy_zip_codes(persons: DataFrame, share: float = 0.0075) -> DataFrame:
     shuffle, so it moves at most one row per ZIP and task -- less than a
     sketch's candidate lists would for ZIP-sized domains -- and an exact
     count is always inside any error bound.  The per-ZIP table (NULL ZIP
-    included) is checkpointed once; the total is summed from it, so the
+    included) is written once; the total is summed from it, so the
     persons are read a single time.  The cut-off between 0.5 % and 1 %
     keeps every ZIP of at least 1 % and none below 0.5 %.
     """
-    work_dir(persons.sparkSession)
-    counts = (persons.groupBy("drvr_zip").agg(F.count(F.lit(1)).alias("n"))
-              .checkpoint())
+    counts = materialize(persons.groupBy("drvr_zip").agg(F.count(F.lit(1)).alias("n")),
+                         "zip_counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     return (counts.where(F.col("drvr_zip").isNotNull() & (F.col("n") >= total * share))
             .select("drvr_zip", F.col("n").cast("double").alias("n")))

@@ -261,6 +261,16 @@ def killed_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.killed_by_age_band(load_clean(spark, data_dir, "persons"))
 
 
+def fatalities_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.fatalities_by_hour(read_table(spark, data_dir, "units"),
+                                load_clean(spark, data_dir, "persons"))
+
+
+def death_delay_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.death_delay_bands(load_clean(spark, data_dir, "persons"),
+                               read_table(spark, data_dir, "units"))
+
+
 def crash_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the per-crash summary, writes it as a table (replacing an
     earlier run) and returns the written table."""

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from roadstats.functions.predicates import age_band
 from roadstats.operators.incremental import latest_per_key
-from roadstats.session import work_dir
+from roadstats.session import materialize
 from roadstats.sources.tables import PERSON_KEY, UNIT_KEY
 
 PERSON_CODES = ("prsn_type_id", "prsn_occpnt_pos_id", "prsn_gndr_id",
@@ -78,7 +78,7 @@ def _pipeline() -> Pipeline:
         OneHotEncoder(inputCols=indexed, outputCols=coded, handleInvalid="keep"),
         VectorAssembler(inputCols=coded, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="killed",
-                           maxIter=50, regParam=0.001, elasticNetParam=0.0),
+                           maxIter=25, tol=1e-5, regParam=0.001, elasticNetParam=0.0),
     ])
 
 
@@ -104,12 +104,11 @@ def held_out_auc(scored: DataFrame) -> float:
 def fatality_risk(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Fit on the training crashes and score every clean person row.
 
-    The model input is checkpointed once: fitting passes over it several
+    The model input is written once: fitting passes over it several
     times (class rate, category indexing, gradient steps, scoring), and each
     pass then reads the written rows instead of cleaning and joining again.
     """
-    work_dir(persons.sparkSession)
-    data = model_input(persons, units).checkpoint()
+    data = materialize(model_input(persons, units), "model_input")
     return score(fit(data), data)
 
 

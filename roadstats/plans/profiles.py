@@ -343,3 +343,65 @@ def crash_summary(units: DataFrame, persons: DataFrame, charges: DataFrame) -> D
                     F.coalesce("alcohol", F.lit(False)).alias("alcohol"),
                     F.coalesce("speeding", F.lit(False)).alias("speeding")))
 
+
+
+def crash_times(units: DataFrame) -> DataFrame:
+    """``crash_id, crash_ts``: the earliest non-NULL crash time of each crash
+    (resent unit rows may disagree); crashes without any time are absent."""
+    return (units.where(F.col("crash_ts").isNotNull())
+            .groupBy("crash_id").agg(F.min("crash_ts").alias("crash_ts")))
+
+
+FATALITIES_BY_HOUR_SQL = """
+WITH t AS (SELECT crash_id, min(crash_ts) AS crash_ts FROM units
+           WHERE crash_ts IS NOT NULL GROUP BY crash_id),
+k AS (SELECT crash_id, count(*) AS killed FROM (SELECT DISTINCT * FROM persons) p
+      WHERE prsn_injry_sev_id = 'KILLED' GROUP BY crash_id)
+SELECT CAST(hour(timezone('UTC', t.crash_ts)) AS INTEGER) AS hour, count(*) AS crashes,
+       CAST(coalesce(sum(k.killed), 0) AS BIGINT) AS killed
+FROM t LEFT JOIN k USING (crash_id) GROUP BY hour
+"""
+
+
+def fatalities_by_hour(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Per UTC hour of day of the crash time: crashes, and clean person rows
+    killed in them.  Both sides are reduced to one row per crash first."""
+    times = crash_times(units).select(
+        "crash_id", (F.floor(F.unix_seconds("crash_ts") / 3600) % 24).cast("int").alias("hour"))
+    killed = (persons.where(matches(prsn_injry_sev_id="KILLED"))
+              .groupBy("crash_id").agg(F.count(F.lit(1)).alias("_k")))
+    return (times.join(killed, "crash_id", "left").groupBy("hour")
+            .agg(F.count(F.lit(1)).alias("crashes"),
+                 F.coalesce(F.sum("_k"), F.lit(0)).cast("bigint").alias("killed")))
+
+
+DEATH_DELAY_BANDS_SQL = """
+WITH t AS (SELECT crash_id, min(crash_ts) AS crash_ts FROM units
+           WHERE crash_ts IS NOT NULL GROUP BY crash_id),
+k AS (SELECT p.prsn_death_ts, t.crash_ts
+      FROM (SELECT DISTINCT * FROM persons) p LEFT JOIN t USING (crash_id)
+      WHERE p.prsn_injry_sev_id = 'KILLED'),
+d AS (SELECT CASE WHEN prsn_death_ts IS NULL OR crash_ts IS NULL THEN 'unknown'
+                  WHEN epoch(prsn_death_ts) - epoch(crash_ts) < 0 THEN 'before crash'
+                  WHEN epoch(prsn_death_ts) - epoch(crash_ts) < 3600 THEN 'under 1 hour'
+                  WHEN epoch(prsn_death_ts) - epoch(crash_ts) < 86400 THEN '1 to 24 hours'
+                  WHEN epoch(prsn_death_ts) - epoch(crash_ts) < 7 * 86400 THEN '1 to 7 days'
+                  ELSE 'over 7 days' END AS delay_band FROM k)
+SELECT delay_band, count(*) AS n FROM d GROUP BY delay_band
+"""
+
+
+def death_delay_bands(persons: DataFrame, units: DataFrame) -> DataFrame:
+    """Killed clean person rows by the time from crash to death: under 1
+    hour, 1 to 24 hours, 1 to 7 days, over 7 days; 'unknown' without a death
+    or crash time, 'before crash' for inconsistent records."""
+    killed = persons.where(matches(prsn_injry_sev_id="KILLED")).select("crash_id", "prsn_death_ts")
+    delay = F.unix_seconds("prsn_death_ts") - F.unix_seconds("crash_ts")
+    band = (F.when(F.col("prsn_death_ts").isNull() | F.col("crash_ts").isNull(), "unknown")
+            .when(delay < 0, "before crash")
+            .when(delay < 3600, "under 1 hour")
+            .when(delay < 86400, "1 to 24 hours")
+            .when(delay < 7 * 86400, "1 to 7 days")
+            .otherwise("over 7 days"))
+    joined = killed.join(crash_times(units), "crash_id", "left")
+    return frequencies(joined.select(band.alias("delay_band")), "delay_band")

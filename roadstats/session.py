@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these jobs on a cluster: adaptive execution re-plans
 # joins and coalesces shuffle partitions at run time and splits skewed join
@@ -99,3 +99,19 @@ def _join(root: str, *parts: str) -> str:
     if "://" in root:
         return "/".join([root.rstrip("/"), *parts])
     return os.path.join(root, *parts)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a fresh folder under the working
+    folder and return the written table.
+
+    Used where a plan reads an intermediate result more than once, or where
+    lineage must be cut (iterations).  Unlike a cache, the copy survives the
+    loss of an executor and is never matched to a later, different query;
+    unlike an RDD checkpoint it is columnar and carries real file sizes, so
+    adaptive execution can still choose broadcast joins from it.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
