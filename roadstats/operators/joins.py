@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 def hot_keys(df: DataFrame, keys: Sequence[str], hot_share: float = 0.01,
              min_rows: int = 100_000) -> DataFrame:
-    """Keys of ``df`` holding more than ``hot_share`` of its rows (and at
-    least ``min_rows``).  At most ``1 / hot_share`` keys qualify."""
+    """Keys of ``df`` holding more than ``hot_share`` of its rows (and more
+    than ``min_rows``).  At most ``1 / hot_share`` keys qualify, so the
+    result is safe to broadcast.  The row total is one scalar action; the
+    per-key counts are a partial-then-final aggregation."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     total = df.count()
     limit = max(int(total * hot_share), min_rows)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     return counts.where(F.col("_rows") > limit).select(*keys)
 
 

@@ -21,6 +21,7 @@ from roadstats.operators.ranking import (
     top_values)
 from roadstats.operators.relations import (
     attach_distinct, count_rows as count_rows_op, count_unique, first_per_key)
+from roadstats.session import materialize
 from roadstats.sources.tables import UNIT_KEY
 
 KEY = list(UNIT_KEY)
@@ -150,9 +151,12 @@ def join_single_key(units: DataFrame, damages: DataFrame, hot_share: float = 0.0
     """Every clean unit paired with every clean damage note of its crash.
 
     The crash key is skewed (a bulk crash carries a large share of all
-    units), so hot crashes are salted over several tasks.
+    units), so hot crashes are salted over several tasks.  The clean unit
+    keys are written once, since finding hot crashes and splitting the join
+    read them several times.
     """
-    return salted_join(units.select("crash_id", "unit_nbr"), damages, ["crash_id"],
+    keys = materialize(units.select("crash_id", "unit_nbr"), "unit_keys")
+    return salted_join(keys, damages, ["crash_id"],
                        hot_share=hot_share, min_rows=min_rows,
                        salt_buckets=salt_buckets)
 
