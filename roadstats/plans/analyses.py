@@ -323,32 +323,52 @@ def speeding_makes(endorsements: DataFrame, charges: DataFrame, units: DataFrame
     endorsement, charge, colour, make) combinations over V rows in those
     colours; states are ranked by D rows and makes by D rows in those states.
 
-    Neither V nor D is built at full width: V is kept as one row per
-    (unit key, endorsement, charge, colour, make) weighted by the number of
-    clean unit rows, and D as one row per (unit key, licence state, ...)
-    weighted by the number of clean person rows.  Both colour and state lists
-    are bounded (10 and 25 rows) and broadcast.  V and D are each read twice
-    (to rank, then to filter), so both are written once as small tables in
-    the working folder (:func:`roadstats.session.materialize`); they hold
-    speeding units only, a small share of the inputs.
+    Neither V nor D is built at full width.  V is kept as one row per
+    (unit key, endorsement, charge, colour, make) weighted by its number of
+    clean unit rows; D's weight comes from clean person counts per (unit key,
+    licence state).  Colour, state and make only decide membership *after*
+    V and D exist, so one pass over V sums both into one small table: each
+    V row emits its own weight (side ``v``) and, from its unit's list of
+    (state, persons) -- at most one entry per distinct state value -- one
+    weight per state (side ``d``).  That table is written once and all three
+    rankings run on it; the colour and state lists are bounded (10 and 25
+    rows) and broadcast.
     """
     speeding = charges.where(mentions("charge", word)).select(*KEY, "charge").distinct()
     endorsed = (endorsements.where(not_in("drvr_lic_endors_id", placeholders))
                 .select(*KEY, "drvr_lic_endors_id").distinct())
     vehicles = rows_per_key(units, "veh_color_id", "veh_make_id", name="_u")
-    v = materialize(speeding.join(endorsed, KEY).join(vehicles, KEY), "speeding_units")
-
-    colour_counts = v.groupBy("veh_color_id").agg(
-        F.sum("_u").cast("bigint").alias("n"))
-    colours = top_rows(colour_counts, count_order(["veh_color_id"]), top_colours)
-    d_units = (v.join(F.broadcast(colours.select("veh_color_id")), "veh_color_id",
-                      "left_semi").drop("_u"))
+    v = speeding.join(endorsed, KEY).join(vehicles, KEY)
 
     drivers = rows_per_key(persons, "drvr_lic_state_id", name="_p")
-    d = materialize(drivers.join(d_units, KEY), "speeding_drivers")
-    state_counts = weighted_counts(d, "drvr_lic_state_id", weight="_p")
+    people = drivers.groupBy(*KEY).agg(
+        F.collect_list(F.struct("drvr_lic_state_id", "_p")).alias("_people"))
+    entry = "struct<side:string,drvr_lic_state_id:string,w:bigint>"
+    own = F.struct(F.lit("v").alias("side"), F.lit(None).cast("string").alias("drvr_lic_state_id"),
+                   F.col("_u").cast("bigint").alias("w"))
+    per_state = F.transform(
+        F.coalesce("_people", F.array().cast("array<struct<drvr_lic_state_id:string,_p:bigint>>")),
+        lambda x: F.struct(F.lit("d").alias("side"), x["drvr_lic_state_id"].alias("drvr_lic_state_id"),
+                           x["_p"].cast("bigint").alias("w")))
+    items = F.concat(F.array(own).cast(f"array<{entry}>"), per_state.cast(f"array<{entry}>"))
+    exploded = (v.join(people, KEY, "left")
+                .select("veh_color_id", "veh_make_id", F.explode(items).alias("_it"))
+                .select(F.col("_it.side").alias("side"), "veh_color_id",
+                        F.col("_it.drvr_lic_state_id").alias("drvr_lic_state_id"),
+                        F.when(F.col("_it.side") == "d", F.col("veh_make_id")).alias("veh_make_id"),
+                        F.col("_it.w").alias("w")))
+    weights = materialize(
+        exploded.groupBy("side", "veh_color_id", "drvr_lic_state_id", "veh_make_id")
+        .agg(F.sum("w").cast("bigint").alias("w")), "speeding_weights")
+
+    colour_counts = (weights.where(F.col("side") == "v")
+                     .select("veh_color_id", F.col("w").alias("n")))
+    colours = top_rows(colour_counts, count_order(["veh_color_id"]), top_colours)
+    d = (weights.where(F.col("side") == "d")
+         .join(F.broadcast(colours.select("veh_color_id")), "veh_color_id", "left_semi"))
+    state_counts = weighted_counts(d, "drvr_lic_state_id", weight="w")
     states = top_rows(state_counts, count_order(["drvr_lic_state_id"]), top_states)
     kept = d.join(F.broadcast(states.select("drvr_lic_state_id")),
                   "drvr_lic_state_id", "left_semi")
-    makes = weighted_counts(kept, "veh_make_id", weight="_p")
+    makes = weighted_counts(kept, "veh_make_id", weight="w")
     return top_rows(makes, count_order(["veh_make_id"]), k)

@@ -22,7 +22,7 @@ from roadstats.operators.ranking import (
 from roadstats.operators.relations import (
     attach_distinct, count_rows as count_rows_op, count_unique, first_per_key)
 from roadstats.session import materialize
-from roadstats.sources.tables import UNIT_KEY
+from roadstats.sources.tables import UNIT_KEY, clean
 
 KEY = list(UNIT_KEY)
 
@@ -116,7 +116,7 @@ DEDUP_ROWS_SQL = "SELECT DISTINCT * FROM damages"
 
 def dedup_rows(damages: DataFrame) -> DataFrame:
     """Exact repeated rows removed (NULL equal to NULL)."""
-    return damages.distinct()
+    return clean(damages)
 
 
 COUNT_ROWS_SQL = "SELECT count(*) AS n FROM (SELECT DISTINCT * FROM persons) p"

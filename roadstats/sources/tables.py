@@ -84,11 +84,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def clean(df: DataFrame) -> DataFrame:
     """Drop rows equal in every column (NULL equal to NULL).
 
-    Hashing on the whole row spreads the work evenly even when one crash
-    holds a large share of the rows.  Filters applied on top are pushed
-    below the deduplication to the scan by the optimizer.
+    Rows are hash-partitioned on the whole row and deduplicated after that
+    single shuffle.  Hashing the whole row spreads the work evenly even when
+    one crash holds a large share of the rows.  Repeats are a few percent of
+    the rows, so a map-side partial deduplication would keep nearly every
+    row in its hash table for little gain; doing all of it after the shuffle
+    avoids that memory and the spill it causes.  Filters applied on top are
+    pushed below the deduplication to the scan by the optimizer.
     """
-    return df.distinct()
+    return df.repartition(*df.columns).distinct()
 
 
 def load_clean(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
