@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstats.functions.predicates import age_band
+from roadstats.functions.times import utc_year
 from roadstats.operators.incremental import latest_per_key
 from roadstats.session import materialize
 from roadstats.sources.tables import PERSON_KEY, UNIT_KEY
@@ -54,7 +55,7 @@ def model_input(persons: DataFrame, units: DataFrame) -> DataFrame:
     """
     unit_cols = [*UNIT_KEY, *UNIT_CODES, "veh_mod_year", "crash_ts"]
     one_unit = latest_per_key(units.select(*unit_cols), UNIT_KEY)
-    vehicle_age = F.year("crash_ts") - F.col("veh_mod_year")
+    vehicle_age = utc_year("crash_ts") - F.col("veh_mod_year")
     vehicles = one_unit.select(
         *UNIT_KEY, *[_code(c).alias(c) for c in UNIT_CODES],
         F.when(vehicle_age.isNull(), "unknown").when(vehicle_age <= 3, "0-3")

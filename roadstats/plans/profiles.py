@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roadstats.functions.predicates import (
     INJURED_ONLY, SEVERE_DAMAGE_LEVELS, age_band, any_in, is_in, matches,
     mentions, normalise_text)
+from roadstats.functions.times import utc_hour, utc_month
 from roadstats.operators.ranking import (
     count_order, frequencies, pick_top_per_group, rank_rows, top_rows)
 from roadstats.operators.relations import count_rows
@@ -230,18 +231,6 @@ def endorsement_profile_of_speeders(charges: DataFrame, endorsements: DataFrame,
     return frequencies(pairs, "drvr_lic_endors_id", name="units")
 
 
-def utc_date(ts: str | Column) -> Column:
-    """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    col = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_from_unix_date(F.floor(F.unix_seconds(col) / 86400).cast("int"))
-
-
-def utc_month(ts: str | Column) -> Column:
-    """'YYYY-MM' of a timestamp in UTC."""
-    day = utc_date(ts)
-    return F.format_string("%04d-%02d", F.year(day), F.month(day))
-
-
 CRASHES_PER_MONTH_SQL = """
 SELECT strftime(timezone('UTC', crash_ts), '%Y-%m') AS month, count(DISTINCT crash_id) AS crashes
 FROM units WHERE crash_ts IS NOT NULL GROUP BY month
@@ -366,8 +355,7 @@ FROM t LEFT JOIN k USING (crash_id) GROUP BY hour
 def fatalities_by_hour(units: DataFrame, persons: DataFrame) -> DataFrame:
     """Per UTC hour of day of the crash time: crashes, and clean person rows
     killed in them.  Both sides are reduced to one row per crash first."""
-    times = crash_times(units).select(
-        "crash_id", (F.floor(F.unix_seconds("crash_ts") / 3600) % 24).cast("int").alias("hour"))
+    times = crash_times(units).select("crash_id", utc_hour("crash_ts").alias("hour"))
     killed = (persons.where(matches(prsn_injry_sev_id="KILLED"))
               .groupBy("crash_id").agg(F.count(F.lit(1)).alias("_k")))
     return (times.join(killed, "crash_id", "left").groupBy("hour")

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadstats.functions.predicates import matches, mentions
+from roadstats.functions.times import utc_date
 from roadstats.sources.tables import SCHEMAS
 
 # The final result of each stream equals these batch statements over the
@@ -127,16 +128,12 @@ def state_counts(persons: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def _utc_day(ts: str) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
-
-
 def day_counts(units: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(distinct crashes per UTC day, distinct units per UTC day) of a units
     stream.  No watermark: a row counts however late it arrives, so the
     deduplication state keeps every (day, crash, unit) seen."""
     dated = (units.where(F.col("crash_ts").isNotNull())
-             .select(_utc_day("crash_ts").alias("day"), "crash_id", "unit_nbr"))
+             .select(utc_date("crash_ts").alias("day"), "crash_id", "unit_nbr"))
     crashes = (dated.select("day", "crash_id").dropDuplicates()
                .groupBy("day").agg(F.count(F.lit(1)).alias("crashes")))
     unit_rows = (dated.dropDuplicates()
