@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadstats.functions.predicates import (
-    INJURED_ONLY, SEVERE_DAMAGE_LEVELS, age_band, any_in, is_in, matches,
+    INJURED_ONLY, SEVERE_DAMAGE_LEVELS, age_band, any_in, matches,
     mentions, normalise_text)
 from roadstats.functions.times import utc_hour, utc_month
 from roadstats.operators.ranking import (
