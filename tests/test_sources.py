@@ -121,9 +121,9 @@ def test_manifest_rejects_missing_required_column_and_keeps_extra_columns(spark,
 def test_older_manifest_layout_with_flags_and_a_tab_line(spark):
     text = ("case_study_config:\n"
             "  - file_name: 'charges_df'\n    header: 'True'\n    inferSchema: 'True'\n"
-            "    path: \"/data/Charges_use.csv\"\n\t\n"
+            "    path: \"/data/charges.csv\"\n\t\n"
             "  - file_name: 'primary_person_df'\n    header: 'True'\n    inferSchema: 'False'\n"
-            "    path: \"/data/Primary_Person_use.csv\"\n")
+            "    path: \"/data/persons.csv\"\n")
     entries = parse_manifest(text)
     assert [(e.name, e.kind, e.fmt, e.header, e.infer_schema) for e in entries] == [
         ("charges_df", "charges", "csv", True, True),
