@@ -128,3 +128,18 @@ def test_older_manifest_layout_with_flags_and_a_tab_line(spark):
     assert [(e.name, e.kind, e.fmt, e.header, e.infer_schema) for e in entries] == [
         ("charges_df", "charges", "csv", True, True),
         ("primary_person_df", "persons", "csv", True, False)]
+
+
+def test_report_runner_rerun_gives_the_same_table(spark, scratch):
+    from roadstats.plans.report import report, run_report
+    manifest = _manifest(scratch, _entries(_odd()))
+    out = os.path.join(scratch, "report")
+    first = Counter(tuple(r) for r in run_report(spark, manifest, os.path.join(scratch, "w"), out).collect())
+    second = Counter(tuple(r) for r in run_report(spark, manifest, os.path.join(scratch, "w"), out).collect())
+    assert first == second
+    direct = report(*(clean(read_table(spark, _odd(), t))
+                      for t in ("persons", "units", "charges", "endorsements", "damages")))
+    assert first == Counter(tuple(r) for r in direct.collect())
+    assert {r[0] for r in first} == {
+        "male_fatalities", "two_wheeler_charges", "top_state_for_females", "injury_makes_ranked",
+        "ethnicity_by_body_style", "alcohol_zip_codes", "severe_insured_crashes", "speeding_makes"}
