@@ -79,7 +79,7 @@ def _pipeline() -> Pipeline:
         OneHotEncoder(inputCols=indexed, outputCols=coded, handleInvalid="keep"),
         VectorAssembler(inputCols=coded, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="killed",
-                           maxIter=25, tol=1e-5, regParam=0.001, elasticNetParam=0.0),
+                           maxIter=10, tol=1e-5, regParam=0.001, elasticNetParam=0.0),
     ])
 
 
