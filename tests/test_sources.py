@@ -143,3 +143,23 @@ def test_report_runner_rerun_gives_the_same_table(spark, scratch):
     assert {r[0] for r in first} == {
         "male_fatalities", "two_wheeler_charges", "top_state_for_females", "injury_makes_ranked",
         "ethnicity_by_body_style", "alcohol_zip_codes", "severe_insured_crashes", "speeding_makes"}
+
+
+def test_report_from_csv_exports_equals_report_from_parquet(spark, scratch):
+    from roadstats.plans.report import run_report
+    entries = []
+    for t in TABLES:
+        path = os.path.join(scratch, "csv", t)
+        (read_table(spark, _odd(), t).write.option("header", "true").option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+         .csv(path))
+        entries.append({"name": t, "path": path, "format": "csv",
+                        "columns": {f.name: f.dataType.simpleString() for f in SCHEMAS[t].fields}})
+    from_csv = run_report(spark, _manifest(scratch, entries), os.path.join(scratch, "w1"),
+                          os.path.join(scratch, "r1"))
+    parquet_manifest = os.path.join(scratch, "pq")
+    os.makedirs(parquet_manifest)
+    from_parquet = run_report(spark, _manifest(parquet_manifest, _entries(_odd())),
+                              os.path.join(scratch, "w2"), os.path.join(scratch, "r2"))
+    assert Counter(tuple(r) for r in from_csv.collect()) == \
+        Counter(tuple(r) for r in from_parquet.collect())
