@@ -130,7 +130,6 @@ class UpsertTable:
             merged = kept.select(*batch.columns).unionByName(winners)
         version = (entries[-1][1] + 1) if entries else 0
         merged.write.mode("overwrite").parquet(self._snapshot(version))
-        written = winners.count() if current is not None else \
-            self.spark.read.parquet(self._snapshot(version)).count()
-        self.ledger.record(batch_id, version, written)
-        return written
+        keys_written = winners.count()
+        self.ledger.record(batch_id, version, keys_written)
+        return keys_written
