@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadstats.sources.tables import clean
+
 _LEDGER_SCHEMA = "batch string, version bigint, rows bigint"
 
 
@@ -74,7 +76,7 @@ class AppendOnlyTable:
         if batch_id in {b for b, _ in entries}:
             return 0
         current = self.table()
-        fresh = batch.distinct() if current is None else batch.subtract(current.select(*batch.columns))
+        fresh = clean(batch) if current is None else batch.subtract(current.select(*batch.columns))
         version = (entries[-1][1] + 1) if entries else 0
         fresh.write.mode("overwrite").parquet(self._folder(version))
         added = self.spark.read.parquet(self._folder(version)).count()
