@@ -271,6 +271,14 @@ def death_delay_bands(spark: SparkSession, data_dir: str) -> DataFrame:
                                read_table(spark, data_dir, "units"))
 
 
+def worst_injury_per_crash(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.worst_injury_per_crash(load_clean(spark, data_dir, "persons"))
+
+
+def crash_severity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.crash_severity_profile(load_clean(spark, data_dir, "persons"))
+
+
 def crash_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the per-crash summary, writes it as a table (replacing an
     earlier run) and returns the written table."""

@@ -393,3 +393,65 @@ def death_delay_bands(persons: DataFrame, units: DataFrame) -> DataFrame:
             .otherwise("over 7 days"))
     joined = killed.join(crash_times(units), "crash_id", "left")
     return frequencies(joined.select(band.alias("delay_band")), "delay_band")
+
+
+# Injury severity codes from most to least severe; a crash takes the most
+# severe code among its persons.  Other values (UNKNOWN, spelling variants,
+# NULL) do not rank.
+SEVERITY_ORDER = ("KILLED", "INCAPACITATING INJURY", "NON-INCAPACITATING INJURY",
+                  "POSSIBLE INJURY", "NOT INJURED")
+
+
+def _severity_rank(col: str) -> Column:
+    rank = F.lit(None).cast("int")
+    for i, code in enumerate(reversed(SEVERITY_ORDER), start=1):
+        rank = F.when(F.col(col) == code, F.lit(i)).otherwise(rank)
+    return rank
+
+
+def _severity_label(rank: Column) -> Column:
+    label = F.lit(None).cast("string")
+    for i, code in enumerate(reversed(SEVERITY_ORDER), start=1):
+        label = F.when(rank == i, F.lit(code)).otherwise(label)
+    return label
+
+
+WORST_INJURY_PER_CRASH_SQL = """
+WITH p AS (SELECT DISTINCT * FROM persons),
+r AS (SELECT crash_id, CASE prsn_injry_sev_id WHEN 'KILLED' THEN 5
+                            WHEN 'INCAPACITATING INJURY' THEN 4
+                            WHEN 'NON-INCAPACITATING INJURY' THEN 3
+                            WHEN 'POSSIBLE INJURY' THEN 2 WHEN 'NOT INJURED' THEN 1 END AS rk
+      FROM p)
+SELECT crash_id,
+       CASE max(rk) WHEN 5 THEN 'KILLED' WHEN 4 THEN 'INCAPACITATING INJURY'
+                    WHEN 3 THEN 'NON-INCAPACITATING INJURY' WHEN 2 THEN 'POSSIBLE INJURY'
+                    WHEN 1 THEN 'NOT INJURED' END AS worst_injury,
+       count(*) AS persons
+FROM r GROUP BY crash_id
+"""
+
+
+def worst_injury_per_crash(persons: DataFrame) -> DataFrame:
+    """Per crash of clean persons: the most severe injury code among its
+    person rows (NULL when none carries a ranked code) and the number of
+    clean person rows.  One partial-then-final aggregation per crash."""
+    per_crash = persons.groupBy("crash_id").agg(
+        F.max(_severity_rank("prsn_injry_sev_id")).alias("_rank"),
+        F.count(F.lit(1)).alias("persons"))
+    return per_crash.select("crash_id", _severity_label(F.col("_rank")).alias("worst_injury"),
+                            "persons")
+
+
+CRASH_SEVERITY_PROFILE_SQL = f"""
+SELECT worst_injury, count(*) AS crashes, sum(persons) AS persons
+FROM ({WORST_INJURY_PER_CRASH_SQL}) w GROUP BY worst_injury
+"""
+
+
+def crash_severity_profile(persons: DataFrame) -> DataFrame:
+    """Crashes and clean person rows per crash severity (the worst injury of
+    the crash); NULL is the group of crashes without a ranked code."""
+    return (worst_injury_per_crash(persons).groupBy("worst_injury")
+            .agg(F.count(F.lit(1)).alias("crashes"),
+                 F.sum("persons").cast("bigint").alias("persons")))

@@ -162,3 +162,29 @@ def test_streaming_charge_alerts_once_each(spark, scratch):
     lowered = F.lower(F.col("charge"))
     want = charges.where(lowered.contains("alcohol") | lowered.contains("speed")).distinct().count()
     assert got.count() == want
+
+
+def test_streaming_day_counts_survive_a_restart(spark, scratch):
+    units = read_table(spark, _odd("units"), "units")
+    staged = units.withColumn("_k", F.pmod(F.col("crash_id"), F.lit(4)))
+    src = os.path.join(scratch, "src")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+
+    def run():
+        stream = S.table_stream(spark, src, "units", "units-*.parquet", max_files_per_trigger=1)
+        S.run_to_end(*S.crashes_per_day(spark, stream, out, ck))
+
+    _stage_files(spark, staged.where(F.col("_k") < 2), src, 2, "units-a")
+    run()
+    # The rest arrives, with every row of the first half sent again late.
+    late = staged.where(F.col("_k") >= 2).withColumn("_k", F.col("_k") - 2).unionByName(
+        staged.where(F.col("_k") < 2).withColumn("_k", F.lit(1)))
+    _stage_files(spark, late, src, 2, "units-b")
+    run()
+    got = {r.day: (r.crashes, r.units) for r in S.read_day_counts(spark, out).collect()}
+    day = F.to_date(F.col("crash_ts"))
+    want = {r.day: (r.crashes, r.units) for r in units.where(F.col("crash_ts").isNotNull())
+            .groupBy(day.alias("day")).agg(F.count_distinct("crash_id").alias("crashes"),
+                                           F.count_distinct("crash_id", "unit_nbr").alias("units"))
+            .collect()}
+    assert got == want
