@@ -1,0 +1,3 @@
+"""Reusable DataFrame operators: counting and distinct attachment, rankings
+and top-k, skew-safe joins, connected components and incrementally fed
+tables."""
