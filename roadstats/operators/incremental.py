@@ -48,8 +48,22 @@ class _Ledger:
         entry.coalesce(1).write.mode("append").parquet(self.path)
 
 
+_ROW_HASH = "_row_hash"
+
+
+def _with_row_hash(df: DataFrame) -> DataFrame:
+    return df.withColumn(_ROW_HASH, F.xxhash64(*[F.col(c) for c in df.columns]))
+
+
 class AppendOnlyTable:
-    """A clean table that only ever gains rows it does not hold yet."""
+    """A clean table that only ever gains rows it does not hold yet.
+
+    Each stored row carries a 64-bit hash of the whole row.  A new batch is
+    compared with the table by hash first -- a scan and shuffle of one
+    8-byte column instead of every stored row in full -- and only batch rows
+    whose hash is already held (repeats, and the rare collision) are
+    compared column by column with the stored rows of the same hash.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -62,12 +76,15 @@ class AppendOnlyTable:
     def applied(self) -> list[str]:
         return [b for b, _ in self.ledger.entries()]
 
+    def _stored(self, entries: list[tuple[str, int]]) -> DataFrame:
+        return self.spark.read.parquet(*[self._folder(v) for _, v in entries])
+
     def table(self) -> DataFrame | None:
         """The committed rows, or None before the first batch."""
         entries = self.ledger.entries()
         if not entries:
             return None
-        return self.spark.read.parquet(*[self._folder(v) for _, v in entries])
+        return self._stored(entries).drop(_ROW_HASH)
 
     def apply(self, batch: DataFrame, batch_id: str) -> int:
         """Add the batch's rows not yet held; returns how many were added
@@ -75,8 +92,18 @@ class AppendOnlyTable:
         entries = self.ledger.entries()
         if batch_id in {b for b, _ in entries}:
             return 0
-        current = self.table()
-        fresh = clean(batch) if current is None else batch.subtract(current.select(*batch.columns))
+        rows = _with_row_hash(clean(batch))
+        if not entries:
+            fresh = rows
+        else:
+            stored = self._stored(entries)
+            held = stored.select(_ROW_HASH)
+            surely_new = rows.join(held, _ROW_HASH, "left_anti")
+            same_hash = rows.join(held, _ROW_HASH, "left_semi")
+            stored_same = (stored.join(same_hash.select(_ROW_HASH), _ROW_HASH, "left_semi")
+                           .select(*batch.columns))
+            also_new = _with_row_hash(same_hash.select(*batch.columns).subtract(stored_same))
+            fresh = surely_new.unionByName(also_new)
         version = (entries[-1][1] + 1) if entries else 0
         fresh.write.mode("overwrite").parquet(self._folder(version))
         added = self.spark.read.parquet(self._folder(version)).count()

@@ -188,3 +188,16 @@ def test_streaming_day_counts_survive_a_restart(spark, scratch):
                                            F.count_distinct("crash_id", "unit_nbr").alias("units"))
             .collect()}
     assert got == want
+
+
+def test_append_only_table_compares_full_rows_when_hashes_collide(spark, scratch, monkeypatch):
+    import roadstats.operators.incremental as inc
+    # Every row gets the same hash, so each new row must be told apart from
+    # stored rows by a full comparison.
+    monkeypatch.setattr(inc, "_with_row_hash",
+                        lambda df: df.withColumn(inc._ROW_HASH, F.lit(0).cast("long")))
+    schema = "k int, v string"
+    table = AppendOnlyTable(spark, os.path.join(scratch, "t"))
+    assert table.apply(spark.createDataFrame([(1, "a"), (2, None)], schema), "b0") == 2
+    assert table.apply(spark.createDataFrame([(1, "a"), (2, None), (3, "c"), (1, "b")], schema), "b1") == 2
+    assert _rows(table.table()) == Counter([(1, "a"), (2, None), (3, "c"), (1, "b")])
