@@ -163,3 +163,15 @@ def test_report_from_csv_exports_equals_report_from_parquet(spark, scratch):
                               os.path.join(scratch, "w2"), os.path.join(scratch, "r2"))
     assert Counter(tuple(r) for r in from_csv.collect()) == \
         Counter(tuple(r) for r in from_parquet.collect())
+
+
+def test_csv_type_inference_is_optional_and_loses_leading_zeros(spark, scratch):
+    # Made-up person rows for the test.
+    path = os.path.join(scratch, "persons.csv")
+    with open(path, "w") as fh:
+        fh.write("crash_id,unit_nbr,drvr_zip\n1,1,01234\n2,1,78701\n")
+    inferred = read_csv(spark, path, infer_schema=True)
+    assert dict(inferred.dtypes)["drvr_zip"] == "int"
+    assert sorted(r.drvr_zip for r in inferred.collect()) == [1234, 78701]
+    text = read_csv(spark, path)
+    assert sorted(r.drvr_zip for r in text.collect()) == ["01234", "78701"]
