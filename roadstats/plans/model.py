@@ -71,7 +71,7 @@ def model_input(persons: DataFrame, units: DataFrame) -> DataFrame:
                     *[F.coalesce(F.col(c), F.lit("NULL")).alias(c) for c in FEATURES]))
 
 
-def _pipeline() -> Pipeline:
+def _stages() -> Pipeline:
     indexed = [f"{c}_idx" for c in FEATURES]
     coded = [f"{c}_vec" for c in FEATURES]
     return Pipeline(stages=[
@@ -85,7 +85,7 @@ def _pipeline() -> Pipeline:
 
 def fit(data: DataFrame) -> PipelineModel:
     """Fit the pipeline on the rows not held out."""
-    return _pipeline().fit(data.where(~F.col("held_out")))
+    return _stages().fit(data.where(~F.col("held_out")))
 
 
 def score(model: PipelineModel, data: DataFrame) -> DataFrame:
