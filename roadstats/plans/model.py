@@ -84,7 +84,7 @@ def _stages() -> Pipeline:
 
 
 def fit(data: DataFrame) -> PipelineModel:
-    """Fit the pipeline on the rows not held out."""
+    """Fit the feature stages and the regression on the rows not held out."""
     return _stages().fit(data.where(~F.col("held_out")))
 
 
