@@ -163,3 +163,14 @@ def test_ranking_is_independent_of_partitioning_and_row_order(spark):
     b = spark.createDataFrame(shuffled, "v string").repartition(5)
     assert _rows(top_values(a, "v", 3)) == _rows(top_values(b, "v", 3)) == \
         [(1, "X", 5), (2, "Y", 5), (3, None, 5)]
+
+
+def test_salted_join_handles_a_key_hot_only_on_the_other_side(spark):
+    rng = random.Random(4)
+    big = [(rng.randint(1, 300), i) for i in range(2000)] + [(777, -1), (777, -2)]
+    other = [(777, f"note{i}") for i in range(900)] + [(rng.randint(1, 300), f"n{i}") for i in range(600)]
+    b = spark.createDataFrame(big, "crash_id long, unit_nbr int")
+    o = spark.createDataFrame(other, "crash_id long, damaged_property string")
+    salted = salted_join(b, o, ["crash_id"], hot_share=0.05, min_rows=10, salt_buckets=8)
+    assert Counter(_rows(salted)) == Counter(_rows(b.join(o, "crash_id")))
+    assert salted.where(F.col("crash_id") == 777).count() == 2 * 900
