@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from roadstats.functions.predicates import is_valid_vin
 from roadstats.operators.graph import connected_components
+from roadstats.operators.joins import salted_join
+from roadstats.session import materialize
 
 REPEAT_VEHICLE_GROUPS_SQL = """
 WITH RECURSIVE v AS (
@@ -23,19 +25,24 @@ SELECT node AS crash_id, min(lbl) AS group_id FROM reach GROUP BY node
 """
 
 
-def repeat_vehicle_groups(units: DataFrame) -> DataFrame:
+def repeat_vehicle_groups(units: DataFrame, hot_share: float = 0.01,
+                          min_rows: int = 100_000) -> DataFrame:
     """Crashes linked, directly or through other crashes, by a shared valid
     vehicle identification number: ``crash_id, group_id`` (the smallest
     crash of its group) for every crash with a valid vin.
 
     Each vin links its crashes to the vin's smallest crash (a star, not all
-    pairs), then the components of the crash graph are found.  Repeated rows
-    do not matter, so ``units`` may be raw.
+    pairs), then the components of the crash graph are found.  A vin seen in
+    a large share of crashes is split over several tasks when its crashes
+    meet its smallest crash.  The distinct (vin, crash) pairs are written
+    once, since finding hot vins, the join and the node list all read them.
+    Repeated rows do not matter, so ``units`` may be raw.
     """
-    seen = (units.where(is_valid_vin("vin"))
-            .select("vin", "crash_id").distinct())
+    seen = materialize(units.where(is_valid_vin("vin"))
+                       .select("vin", "crash_id").distinct(), "vin_crashes")
     first = seen.groupBy("vin").agg(F.min("crash_id").alias("b"))
-    edges = (seen.join(first, "vin").select(F.col("crash_id").alias("a"), "b")
+    edges = (salted_join(seen, first, ["vin"], hot_share=hot_share, min_rows=min_rows)
+             .select(F.col("crash_id").alias("a"), "b")
              .where(F.col("a") != F.col("b")))
     nodes = seen.select(F.col("crash_id").alias("node"))
     comps = connected_components(nodes, edges)

@@ -125,3 +125,15 @@ def test_quartiles_of_group_without_ages_are_null(spark):
            for r in estimates.approx_age_quartiles(df).collect()}
     assert got == {"A": (None, None, None), "B": (30, 30, 30)}
     assert df.where(F.col("prsn_age").isNull()).count() == 2
+
+
+def test_repeat_vehicle_groups_with_a_hot_vehicle_number(spark):
+    # Made-up vehicle numbers for the test: one vin appears in 300 crashes,
+    # and a second vin chains crash 299 to crash 5000.
+    hot = "1HGCM82633A000009"
+    rows = [(c, hot) for c in range(1, 301)] + [(299, "1HGCM82633A000010"),
+                                                (5000, "1HGCM82633A000010"), (6000, "1HGCM82633A000011")]
+    units = spark.createDataFrame(rows, "crash_id long, vin string")
+    got = {r.crash_id: r.group_id for r in
+           repeat_vehicle_groups(units, hot_share=0.1, min_rows=10).collect()}
+    assert got == {**{c: 1 for c in range(1, 301)}, 5000: 1, 6000: 6000}
