@@ -175,3 +175,16 @@ def test_csv_type_inference_is_optional_and_loses_leading_zeros(spark, scratch):
     assert sorted(r.drvr_zip for r in inferred.collect()) == [1234, 78701]
     text = read_csv(spark, path)
     assert sorted(r.drvr_zip for r in text.collect()) == ["01234", "78701"]
+
+
+def test_csv_placeholder_text_is_not_null_and_flags_may_be_booleans(spark, scratch):
+    # Made-up damage notes for the test.
+    path = os.path.join(scratch, "damages.csv")
+    with open(path, "w") as fh:
+        fh.write('crash_id,damaged_property\n1,"NA"\n2,NA\n3,\n4,"a, b"\n')
+    got = sorted((r.crash_id, r.damaged_property) for r in read_csv(spark, path, SCHEMAS["damages"]).collect())
+    assert got == [(1, "NA"), (2, "NA"), (3, None), (4, "a, b")]
+    entries = parse_manifest(json.dumps({"tables": [
+        {"name": "damages", "path": path, "header": True, "inferSchema": False},
+        {"name": "units", "path": "/data/units.csv", "header": "False", "infer_schema": "true"}]}))
+    assert [(e.header, e.infer_schema, e.fmt) for e in entries] == [(True, False, "csv"), (False, True, "csv")]
