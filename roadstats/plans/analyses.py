@@ -27,7 +27,7 @@ from roadstats.operators.ranking import (
     count_order, pick_top_per_group, top_rows)
 from roadstats.operators.relations import count_rows
 from roadstats.session import materialize
-from roadstats.sources.tables import UNIT_KEY
+from roadstats.sources.tables import PERSON_KEY, UNIT_KEY
 
 KEY = list(UNIT_KEY)
 
@@ -256,6 +256,29 @@ def alcohol_crash_zip_codes(persons: DataFrame, charges: DataFrame, k: int = 5,
     return top_rows(freq, count_order(["drvr_zip"], "crashes"), k)
 
 
+CHARGED_PERSON_ZIP_CODES_SQL = """
+WITH p AS (SELECT DISTINCT * FROM persons), c AS (SELECT DISTINCT * FROM charges),
+named AS (SELECT DISTINCT crash_id, unit_nbr, prsn_nbr FROM c WHERE lower(charge) LIKE '%alcohol%'),
+charged AS (SELECT p.* FROM p JOIN named USING (crash_id, unit_nbr, prsn_nbr))
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, drvr_zip ASC NULLS LAST) AS BIGINT) AS rnk,
+       drvr_zip, count(*) AS n
+FROM charged GROUP BY drvr_zip ORDER BY rnk LIMIT 5
+"""
+
+
+def charged_person_zip_codes(persons: DataFrame, charges: DataFrame, k: int = 5,
+                             word: str = "alcohol") -> DataFrame:
+    """Top ``k`` driver ZIPs by clean person rows that an alcohol-related
+    charge names (same crash, unit and person number); a person with several
+    such charges counts once, and a charge without a person number names
+    nobody.  A NULL ZIP holds a rank."""
+    named = (charges.where(mentions("charge", word))
+             .select(*PERSON_KEY).distinct())
+    people = persons.groupBy(*PERSON_KEY, "drvr_zip").agg(F.count(F.lit(1)).alias("_w"))
+    freq = weighted_counts(people.join(named, list(PERSON_KEY)), "drvr_zip")
+    return top_rows(freq, count_order(["drvr_zip"]), k)
+
+
 # --------------------------------------------------------------------------
 SEVERE_INSURED_CRASHES_SQL = """
 WITH u AS (SELECT DISTINCT * FROM units), d AS (SELECT DISTINCT * FROM damages)

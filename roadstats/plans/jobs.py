@@ -74,6 +74,11 @@ def alcohol_crash_zip_codes(spark: SparkSession, data_dir: str) -> DataFrame:
                                      read_table(spark, data_dir, "charges"))
 
 
+def charged_person_zip_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.charged_person_zip_codes(load_clean(spark, data_dir, "persons"),
+                                      read_table(spark, data_dir, "charges"))
+
+
 def severe_insured_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.severe_insured_crashes(read_table(spark, data_dir, "units"),
                                     read_table(spark, data_dir, "damages"))
