@@ -284,6 +284,11 @@ def crash_severity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.crash_severity_profile(load_clean(spark, data_dir, "persons"))
 
 
+def fatal_crash_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.fatal_crash_factors(load_clean(spark, data_dir, "units"),
+                                 read_table(spark, data_dir, "persons"))
+
+
 def crash_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the per-crash summary, writes it as a table (replacing an
     earlier run) and returns the written table."""

@@ -455,3 +455,30 @@ def crash_severity_profile(persons: DataFrame) -> DataFrame:
     return (worst_injury_per_crash(persons).groupBy("worst_injury")
             .agg(F.count(F.lit(1)).alias("crashes"),
                  F.sum("persons").cast("bigint").alias("persons")))
+
+
+FATAL_CRASH_FACTORS_SQL = """
+WITH fatal AS (SELECT DISTINCT crash_id FROM persons WHERE prsn_injry_sev_id = 'KILLED')
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, contrib_factr_1_id ASC NULLS LAST) AS BIGINT) AS rnk,
+       contrib_factr_1_id, count(*) AS n
+FROM (SELECT DISTINCT * FROM units) u
+WHERE crash_id IN (SELECT crash_id FROM fatal)
+GROUP BY contrib_factr_1_id ORDER BY rnk LIMIT 10
+"""
+
+
+def fatal_crash_factors(units: DataFrame, persons: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent first contributing factors among clean units
+    of crashes in which at least one person was killed, counted by unit rows.
+
+    ``persons`` may be raw: only the distinct crash ids with a killed person
+    are used.  Units are counted per (crash, factor) before they meet those
+    ids, so a crash with a large share of all units arrives at the semi-join
+    as one row per factor and task, never as its whole set of rows.
+    """
+    fatal = persons.where(matches(prsn_injry_sev_id="KILLED")).select("crash_id").distinct()
+    per_crash = units.groupBy("crash_id", "contrib_factr_1_id").agg(
+        F.count(F.lit(1)).alias("_w"))
+    in_fatal = per_crash.join(fatal, "crash_id", "left_semi")
+    counts = weighted_counts(in_fatal, "contrib_factr_1_id")
+    return top_rows(counts, count_order(["contrib_factr_1_id"]), k)

@@ -47,6 +47,7 @@ CASES = [
     ("crash_person_counts", profiles.CRASH_PERSON_COUNTS_SQL),
     ("top_charge_per_body_style", profiles.TOP_CHARGE_PER_BODY_STYLE_SQL),
     ("crash_summary", profiles.CRASH_SUMMARY_SQL),
+    ("fatal_crash_factors", profiles.FATAL_CRASH_FACTORS_SQL),
 ]
 
 
