@@ -84,15 +84,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def clean(df: DataFrame) -> DataFrame:
     """Drop rows equal in every column (NULL equal to NULL).
 
-    Rows are hash-partitioned on the whole row and deduplicated after that
-    single shuffle.  Hashing the whole row spreads the work evenly even when
-    one crash holds a large share of the rows.  Repeats are a few percent of
-    the rows, so a map-side partial deduplication would keep nearly every
-    row in its hash table for little gain; doing all of it after the shuffle
-    avoids that memory and the spill it causes.  Filters applied on top are
-    pushed below the deduplication to the scan by the optimizer.
+    A map-side partial deduplication runs before the one shuffle on the
+    whole row, so a group of copies -- even one row repeated across a large
+    share of the export -- crosses the shuffle at most once per map task and
+    never piles up in one reduce task.  Hashing the whole row spreads the
+    distinct rows evenly even when one crash holds a large share of them.
+    When the partial hash table outgrows memory, Spark finishes that task's
+    partial pass by sorting and spilling, so mostly distinct input costs
+    some map-side work but no failure.  Filters applied on top are pushed
+    below the deduplication to the scan by the optimizer.
     """
-    return df.repartition(*df.columns).distinct()
+    return df.distinct()
 
 
 def load_clean(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

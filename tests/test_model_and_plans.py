@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadstats.plans import jobs, model
-from roadstats.sources.tables import SCHEMAS, load_clean
+from roadstats.sources.tables import SCHEMAS, clean, load_clean
 
 
 def _data(name):
@@ -94,3 +94,24 @@ def test_filters_reach_the_scan_and_columns_are_pruned(spark):
 def test_top_k_uses_a_bounded_sort(spark):
     plan = _plan(jobs.top_k_values(spark, _data("sf0.001")))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_cleaning_combines_copies_on_the_map_side(spark):
+    """One row copied into every input partition, a third of all rows, comes
+    out once, and the plan deduplicates before its only shuffle, so each map
+    task forwards the copies at most once."""
+    ids = spark.range(0, 2400, 1, 8)
+    copy = F.col("id") % 3 == 0
+    df = ids.select(
+        F.when(copy, F.lit(1)).otherwise(F.col("id") % 400).alias("a"),
+        F.when(copy | (F.col("id") % 5 == 0), F.lit(None)).otherwise(F.col("id") % 7)
+         .cast("int").alias("b"),
+        F.when(copy, F.lit("x")).when(F.col("id") % 11 == 0, F.lit(None))
+         .otherwise(F.concat(F.lit("v"), (F.col("id") % 13).cast("string"))).alias("c"))
+    tree = _plan(clean(df)).split("\n\n")[0]
+    order = [n for line in tree.splitlines()
+             for n in ("HashAggregate", "Exchange") if n in line]
+    assert order == ["HashAggregate", "Exchange", "HashAggregate"]
+    rows = [tuple(r) for r in df.collect()]
+    got = [tuple(r) for r in clean(df).collect()]
+    assert sorted(map(repr, got)) == sorted(map(repr, set(rows)))
