@@ -1,7 +1,9 @@
 """Command line: run the crash report or one job and write its result.
 
-    spark-submit -m roadstats report --manifest m.yaml --work W --out OUT
-    spark-submit -m roadstats job speeding_makes --data EXPORT_DIR --out OUT
+    spark-submit --py-files roadstats.zip roadstats/__main__.py \
+        report --manifest m.yaml --work W --out OUT
+    spark-submit --py-files roadstats.zip roadstats/__main__.py \
+        job speeding_makes --data EXPORT_DIR --out OUT
     python -m roadstats list
 
 ``job`` names are the functions of :mod:`roadstats.plans.jobs`; each reads
