@@ -1,4 +1,5 @@
-"""Answers stay exact when one unit key holds about a third of all rows."""
+"""Answers stay exact when one unit key holds about a third of all rows, or
+one row is copied until it makes up about a third of its table."""
 
 from __future__ import annotations
 
@@ -57,3 +58,41 @@ def test_hot_unit_key_changes_no_answer(spark, skewed_export, name, sql):
     hot = persons.where((F.col("crash_id") == HOT_CRASH) & (F.col("unit_nbr") == HOT_UNIT)).count()
     assert hot * 4 > persons.count()
     assert_same(getattr(jobs, name)(spark, skewed_export), skewed_export, sql)
+
+
+@pytest.fixture(scope="module")
+def copied_export(spark, tmp_path_factory):
+    """The odd export where one persons row and one units row are each
+    repeated until the copies make up about a third of their table, spread
+    over several files so that every scan task sees some of them."""
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    out = str(tmp_path_factory.mktemp("copied"))
+    for t in TABLES:
+        df = read_table(spark, src, t)
+        if t in ("persons", "units"):
+            n = df.count()
+            one = df.where(F.col("crash_id").isNotNull()).orderBy(*df.columns).limit(1)
+            copies = one.select("*", F.explode(F.array_repeat(F.lit(0), n // 2)).alias("_r"))
+            copies = copies.drop("_r")
+            df = df.unionByName(copies).repartition(4)
+        df.write.parquet(os.path.join(out, f"{t}.parquet"))
+    return out
+
+
+COPY_CASES = [
+    ("male_fatalities", analyses.MALE_FATALITIES_SQL),
+    ("injury_makes_ranked", analyses.INJURY_MAKES_RANKED_SQL),
+    ("ethnicity_by_body_style", analyses.ETHNICITY_BY_BODY_STYLE_SQL),
+    ("speeding_makes", analyses.SPEEDING_MAKES_SQL),
+    ("count_rows", table_operations.COUNT_ROWS_SQL),
+    ("crash_summary", profiles.CRASH_SUMMARY_SQL),
+    ("fatal_crash_factors", profiles.FATAL_CRASH_FACTORS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", COPY_CASES, ids=[c[0] for c in COPY_CASES])
+def test_a_heavily_copied_row_changes_no_answer(spark, copied_export, name, sql):
+    units = read_table(spark, copied_export, "units")
+    top = units.groupBy(*units.columns).count().agg(F.max("count")).first()[0]
+    assert top * 4 > units.count()
+    assert_same(getattr(jobs, name)(spark, copied_export), copied_export, sql)
