@@ -68,7 +68,7 @@ PLAN_JOBS = (
     "ethnicity_by_body_style", "alcohol_zip_codes", "severe_insured_crashes", "speeding_makes",
     "join_chain", "join_attach_distinct", "top_charge_per_body_style", "crash_person_counts",
     "dedup_by_key", "top_value_per_group", "semi_join_top_values", "crashes_per_month",
-    "charge_text_counts", "units_per_crash_histogram", "crash_summary")
+    "charge_text_counts", "units_per_crash_histogram", "crash_summary", "fatal_crash_factors")
 
 
 @pytest.mark.parametrize("name", PLAN_JOBS)
