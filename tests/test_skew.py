@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from roadstats.plans import analyses, jobs, profiles, table_operations
+from roadstats.plans import analyses, jobs, profiles, quality, table_operations
 from roadstats.sources.tables import TABLES, read_table
 from tests.compare import assert_same
 
@@ -49,6 +49,8 @@ CASES = [
     ("top_charge_per_body_style", profiles.TOP_CHARGE_PER_BODY_STYLE_SQL),
     ("crash_summary", profiles.CRASH_SUMMARY_SQL),
     ("fatal_crash_factors", profiles.FATAL_CRASH_FACTORS_SQL),
+    ("orphan_person_rows", quality.ORPHAN_PERSON_ROWS_SQL),
+    ("person_key_conflicts", quality.PERSON_KEY_CONFLICTS_SQL),
 ]
 
 
