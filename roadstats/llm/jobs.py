@@ -6,16 +6,27 @@ tokenizer folder comes from the environment variable ``TOKENIZER_DIR``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstats.llm import html_text, quality, secrets, urls
+from roadstats.llm import decontamination, html_text, packing, quality, secrets, urls
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences of 1024 tokens, a row for each piece."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_path(), with_ids=False)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is fit for training, with the counts behind it."""
     judged = quality.judge_quality(_table(spark, data_dir, "documents"))
@@ -39,6 +50,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands in a benchmark, and in which items."""
+    found = decontamination.find_contamination(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), keep=["doc_id"])
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in each document: counts and a digest of the fixed patterns, and every span."""
     found = secrets.find_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"))
