@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstats.llm import decontamination, html_text, packing, quality, secrets, urls
+from roadstats.llm import decontamination, html_text, near_duplicates, packing, quality, secrets, urls
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +22,12 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to; its smallest id is kept."""
+    found = near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), shingle=2)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences of 1024 tokens, a row for each piece."""
     return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_path(), with_ids=False)
