@@ -26,7 +26,7 @@ _SEED_TYPE = pa.list_(pa.struct([("hash", pa.int64()), ("at", pa.int32()), ("siz
                                  ("near", pa.list_(pa.int64()))]))
 
 
-def _winnowed(hashes: np.ndarray, whole: np.ndarray, window: int) -> np.ndarray:
+def winnowed(hashes: np.ndarray, whole: np.ndarray, window: int) -> np.ndarray:
     """Positions of grams that are smallest in some window of consecutive grams of one text."""
     n = len(hashes) - window + 1
     if n < 1:
@@ -55,7 +55,7 @@ def _seeds(words: Words, window: int, gram: int, short: list[int], sieve: np.nda
     """What each text contributes to the join: winnowed grams, and every gram of a short item's length."""
     out: list[list[dict]] = [[] for _ in range(len(words.first) - 1)]
     hashes, whole = grams(words, gram)
-    kept = [(gram, _winnowed(hashes, whole, window - gram + 1), hashes)]
+    kept = [(gram, winnowed(hashes, whole, window - gram + 1), hashes)]
     for size in short:
         hashes, whole = grams(words, size)
         kept.append((size, np.flatnonzero(whole), hashes ^ np.uint64(size)))

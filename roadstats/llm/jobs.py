@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstats.llm import decontamination, html_text, near_duplicates, packing, quality, secrets, urls
+from roadstats.llm import decontamination, html_text, masked_lm, near_duplicates, packing, passages, quality, secrets, urls
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,6 +33,18 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_path(), with_ids=False)
 
 
+def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each document reads to a model of the whole corpus."""
+    docs = _table(spark, data_dir, "documents")
+    return masked_lm.score_documents(docs, masked_lm.train(docs)).select(
+        "doc_id", "n_tokens", "log_likelihood", "mean_log_likelihood")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of over 50 words that documents share."""
+    return passages.shared_passages(_table(spark, data_dir, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is fit for training, with the counts behind it."""
     judged = quality.judge_quality(_table(spark, data_dir, "documents"))
