@@ -26,7 +26,7 @@ ENDORSEMENT_PLACEHOLDERS = ("NONE", "UNKNOWN", "UNLICENSED")
 
 # A vehicle identification number: 17 characters, upper-case letters other
 # than I, O and Q, or digits.
-VIN_PATTERN = "^[A-HJ-NPR-Z0-9]{17}$"
+VIN_PATTERN = "^[A-HJ-NPR-Z0-9]{17}\\z"
 
 
 def _col(c: str | Column) -> Column:

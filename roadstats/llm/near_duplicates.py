@@ -7,11 +7,11 @@ principle two signatures that differ in few values agree in some chunk but for
 at most one value, so keys that leave out each value of each chunk in turn bring
 every such pair together.
 
-Large groups of near copies never turn into all their pairs.  First, each bucket
-of texts with an equal chunk gives a spanning forest of its closest signatures.
-Texts that confirmed links already join need no further look; the full set of
-keys then finds what is left between different components.  Every link is
-confirmed on the full shingle sets.
+Large groups of near copies never turn into all their pairs.  A spanning forest
+of the closest signatures in each bucket connects what all pairs would connect.
+Its links within buckets of equal chunks are confirmed first and join most near
+copies.  The full set of keys then shows which components lie close to one
+another, and their texts are compared block by block on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ class Scheme:
     chunks: int = 12
     width: int = 6
     max_distance: int = 32
-    block: int = 400
+    block: int = 256
 
     @property
     def values(self) -> int:
@@ -109,64 +109,105 @@ def _members(sets: DataFrame, scheme: Scheme, errors: int) -> DataFrame:
     return sets.mapInArrow(expand, f"key long, {kinds}")
 
 
-def _in_bucket(scheme: Scheme, forest: bool):
-    """For a block of a bucket: close pairs with different labels, or only a spanning forest of them."""
-    kind = pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))
+def _forest(weight: np.ndarray, near: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs marked ``near`` that a minimum spanning forest of the labels keeps."""
+    x, y = np.nonzero(near)
+    parent = {label: label for label in labels.tolist()}
+
+    def root(i: int) -> int:
+        while parent[i] != i:
+            parent[i] = i = parent[parent[i]]
+        return i
+
+    kept = []
+    order = np.argsort(weight[x, y], kind="stable")
+    for i, a, b in zip(order.tolist(), labels[x[order]].tolist(), labels[y[order]].tolist(), strict=True):
+        a, b = root(a), root(b)
+        if a != b:
+            parent[a] = b
+            kept.append(i)
+    return x[kept], y[kept]
+
+
+def _apart(labels: np.ndarray, side: np.ndarray, cross: bool) -> np.ndarray:
+    """Pairs of a block with different labels; between two blocks only pairs across."""
+    apart = np.triu(labels[:, None] != labels[None, :], 1)
+    return apart & (side[:, None] != side[None, :]) if cross else apart
+
+
+def _in_blocks(members: DataFrame, group: str, size: int) -> DataFrame:
+    """``members`` of large groups copied so that every two blocks of a group meet as (``p``, ``q``)."""
+    blocks = members.groupBy(group).agg(F.ceil(F.count("*") / size).cast("int").alias("blocks"))
+    side = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    return (members.join(blocks, group).withColumn("side", side)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumns({"p": F.least("side", "other"), "q": F.greatest("side", "other")}).drop("blocks", "other"))
+
+
+def _candidates(sets: DataFrame, scheme: Scheme, errors: int) -> DataFrame:
+    """Pairs ``a, b`` of sets with different labels: a spanning forest of all that share a key and are close."""
+    members = _members(sets.select("set_id", "signature", "label"), scheme, errors)
+    mixed = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    buckets = materialize(members.join(mixed.select("key"), "key").select("key", "set_id"), "signature_buckets")
+    rows = (_in_blocks(buckets, "key", scheme.block).join(sets.select("set_id", "signature", "label"), "set_id")
+            .groupBy("key", "p", "q").agg(F.collect_list(F.struct("set_id", "label", "signature", "side")).alias("members")))
 
     def links(members: list[dict], cross: bool) -> list[dict]:
         sigs = np.frombuffer(b"".join(m["signature"] for m in members), np.uint16).reshape(-1, scheme.values)
-        ids, labels = np.array([m["set_id"] for m in members]), np.array([m["label"] for m in members])
-        side = np.array([m["side"] for m in members])
+        ids, labels, side = (np.array([m[c] for m in members]) for c in ("set_id", "label", "side"))
         far = np.zeros((len(ids), len(ids)), np.int16)
         for v in range(scheme.values):
             far += sigs[:, v, None] != sigs[None, :, v]
-        near = np.triu((far <= scheme.max_distance) & (labels[:, None] != labels[None, :]), 1)
-        if cross:
-            near &= side[:, None] != side[None, :]
-        x, y = np.nonzero(near)
-        if forest:
-            order = np.argsort(far[x, y], kind="stable")
-            parent = {label: label for label in labels.tolist()}
-
-            def root(i):
-                while parent[i] != i:
-                    parent[i] = i = parent[parent[i]]
-                return i
-
-            kept = []
-            for i, a, b in zip(order.tolist(), labels[x[order]].tolist(), labels[y[order]].tolist(), strict=True):
-                a, b = root(a), root(b)
-                if a != b:
-                    parent[a] = b
-                    kept.append(i)
-            x, y = x[kept], y[kept]
+        x, y = _forest(far, (far <= scheme.max_distance) & _apart(labels, side, cross), labels)
         return [{"a": a, "b": b} for a, b in zip(ids[x].tolist(), ids[y].tolist(), strict=True)]
 
     def of_blocks(members: pa.Array, cross: pa.Array) -> pa.Array:
-        return pa.array([links(m.as_py(), c.as_py()) for m, c in zip(members, cross, strict=True)], kind)
-
-    return arrow_udf(of_blocks, "array<struct<a:bigint,b:bigint>>")
+        return pa.array([links(m.as_py(), c.as_py()) for m, c in zip(members, cross, strict=True)],
+                        pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
-
-def _candidates(sets: DataFrame, scheme: Scheme, errors: int) -> DataFrame:
-    """Pairs ``a, b`` of sets with different labels that share a key and have close signatures."""
-    members = _members(sets.select("set_id", "signature", "label"), scheme, errors)
-    mixed = (members.groupBy("key").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
-             .where("low != high").select("key", F.ceil(F.col("n") / scheme.block).cast("int").alias("blocks")))
-    found = materialize(members.join(mixed, "key").select("key", "set_id", "blocks"), "signature_buckets")
-    # A large bucket is cut into blocks, and each pair of blocks is compared by itself.
-    mine = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    rows = (found.select("key", "set_id", mine.alias("mine"), other.alias("other"))
-            .join(sets.select("set_id", "signature", "label"), "set_id")
-            .groupBy("key", F.least("mine", "other").alias("p"), F.greatest("mine", "other").alias("q"))
-            .agg(F.collect_list(F.struct("set_id", "label", "signature", F.col("mine").alias("side"))).alias("members")))
-    pairs = _in_bucket(scheme, forest=errors == 0)
+    pairs = arrow_udf(of_blocks, "array<struct<a:bigint,b:bigint>>")
     return (rows.where(F.size("members") > 1)
             .select(F.inline(pairs("members", F.col("p") != F.col("q"))))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
+def common_shingles(sets: list[np.ndarray], columns: int = 8192) -> np.ndarray:
+    """The size of the intersection of every two sets."""
+    shingle, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, at, n = np.unique(shingle, return_inverse=True, return_counts=True)
+    shared = n[at] > 1
+    at, row = (np.cumsum(n > 1) - 1)[at[shared]], row[shared]
+    order = np.argsort(at, kind="stable")
+    at, row = at[order], row[order]
+    common = np.zeros((len(sets), len(sets)), np.float64)
+    for low in range(0, int(at[-1]) + 1 if len(at) else 0, columns):
+        a, b = np.searchsorted(at, (low, low + columns))
+        held = np.zeros((len(sets), columns), np.float32)
+        held[row[a:b], at[a:b] - low] = 1
+        common += held @ held.T
+    return common.astype(np.int64)
+
+
+def _compared(families: DataFrame, scheme: Scheme, percent: int) -> DataFrame:
+    """Confirmed links between the different labels of each family, a spanning forest for every two blocks.
+
+    ``families`` has ``family, set_id, label, shingles``.
+    """
+    def links(block: pa.Table) -> pa.Table:
+        labels, side = block["label"].to_numpy(), block["side"].to_numpy()
+        ids, x, y = block["set_id"].to_numpy(), np.zeros(0, int), np.zeros(0, int)
+        if (labels != labels[0]).any():
+            sets = [np.frombuffer(s.as_py(), np.uint64) for s in block["shingles"]]
+            common, size = common_shingles(sets), np.array([len(s) for s in sets])
+            union = size[:, None] + size[None, :] - common
+            cross = block["p"][0] != block["q"][0]
+            x, y = _forest(-common / union, (100 * common >= percent * union) & _apart(labels, side, cross), labels)
+        return pa.table({"a": ids[x], "b": ids[y]})
+
+    return (_in_blocks(families, "family", scheme.block).groupBy("family", "p", "q")
+            .applyInArrow(links, "a long, b long").distinct())
+
+
 def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -215,10 +256,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
     sets = materialize(rows.where("set_id is not null").groupBy("set_id").agg(
         F.first("signature").alias("signature"), F.min("text_id").alias("text_id")), "shingle_sets")
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        pairs = materialize(pairs, "near_pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-        texts = sets.join(wanted, "set_id").select("text_id").distinct()
+    def full_sets(wanted: DataFrame) -> DataFrame:
+        """The shingles of the wanted sets, from one text of each."""
+        texts = sets.join(wanted.select("set_id").distinct(), "set_id").select("text_id").distinct()
 
         def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for whole in batches:
@@ -228,21 +268,28 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
                         "set_id": pa.array([hash_all(s) - (1 << 63) if len(s) else None for s in found], pa.int64()),
                         "shingles": pa.array([s.tobytes() for s in found], pa.binary())})
 
-        one_each = source.join(texts, "text_id", "left_semi").select(text, "text_id")
-        shingles = materialize(one_each.select(text).mapInArrow(full, "set_id long, shingles binary")
-                               .dropDuplicates(["set_id"]), "full_sets")
-        return materialize(_confirmed(pairs, shingles, percent), "near_links")
-
-    nodes = sets.select(F.col("set_id").alias("node"))
-    links = confirm(_candidates(sets.withColumn("label", F.col("set_id")), scheme, 0))
-    label = connected_components(nodes, links).select(F.col("node").alias("set_id"), F.col("component").alias("label"))
-    labelled = materialize(sets.join(label, "set_id"), "labelled_sets")
-    more = confirm(_candidates(labelled, scheme, 1))
-    # The second search links labels, so its graph holds one node for each component so far.
-    of = labelled.select("set_id", "label")
-    merged = (more.join(of.toDF("a", "x"), "a").join(of.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b")))
-    final = connected_components(of.select(F.col("label").alias("node")).distinct(), merged)
-    group = of.join(final.toDF("label", "group"), "label").select("set_id", "group")
+        found = source.join(texts, "text_id", "left_semi").select(text).mapInArrow(full, "set_id long, shingles binary")
+        return materialize(found.dropDuplicates(["set_id"]), "full_sets")
+
+    def joined(labelled: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
+        """``labelled`` with ``name``, one value for all labels that the pairs join."""
+        of = labelled.select("set_id", "label")
+        links = of.toDF("a", "x").join(pairs, "a").join(of.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
+        found = connected_components(of.select(F.col("label").alias("node")).distinct(), links)
+        return labelled.join(found.toDF("label", "_joined"), "label").withColumn(name, F.col("_joined")).drop("_joined")
+
+    # Copies of a text share their set, so links within buckets join all but the outliers of a group.
+    labelled = sets.withColumn("label", F.col("set_id"))
+    pairs = materialize(_candidates(labelled, scheme, 0), "near_pairs")
+    shingles = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("set_id")))
+    labelled = materialize(joined(labelled, _confirmed(pairs, shingles, percent), "label"), "labelled_sets")
+
+    pairs = materialize(_candidates(labelled, scheme, 1), "near_pairs")
+    families = materialize(joined(labelled, pairs, "family").select("family", "set_id", "label"), "families")
+    open_ones = families.groupBy("family").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    families = materialize(families.join(open_ones.select("family"), "family"), "open_families")
+    links = materialize(_compared(families.join(full_sets(families), "set_id"), scheme, percent), "near_links")
+    group = joined(labelled, links, "group").select("set_id", "group")
 
     placed = materialize(rows.select(key, "n_shingles", "set_id").join(group, "set_id", "left"), "placed_documents")
     smallest = placed.where("group is not null").groupBy("group").agg(F.min(key).alias("component_id"))

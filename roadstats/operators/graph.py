@@ -55,23 +55,19 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return two_parents.union(chained).isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component`` for every node, ``component`` being the smallest
     node of its component.
 
     ``nodes`` has one column ``node``; ``edges`` has columns ``a`` and ``b``
     (node ids, order irrelevant).  Isolated nodes are their own component.
-    Raises if the rounds have not converged after ``max_rounds``.
+    Rounds go on until every component is found, however long its chains.
     """
     ca, cb = _ab()
-    current = materialize(edges.select("a", "b").where(ca != cb).distinct(), "edges")
-    for _ in range(max_rounds):
+    down = edges.select(F.greatest(ca, cb).alias("a"), F.least(ca, cb).alias("b"))
+    current = materialize(down.where(ca != cb).distinct(), "edges")
+    while not _is_star_forest(current):
         current = materialize(_small_star(_large_star(current)), "edges")
-        if _is_star_forest(current):
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     parents = current.select(ca.alias("node"), cb.alias("parent"))
     return (nodes.select("node").distinct().join(parents, "node", "left")
             .select("node", F.coalesce("parent", "node").alias("component")))

@@ -19,16 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], hot_share: float = 0.01,
-             min_rows: int = 100_000) -> DataFrame:
-    """Keys of ``df`` holding more than ``hot_share`` of its rows (and more
-    than ``min_rows``).  At most ``1 / hot_share`` keys qualify, so the
+def hot_keys(df: DataFrame, keys: Sequence[str], hot_share: float = 0.01) -> DataFrame:
+    """Keys of ``df`` holding more than ``hot_share`` of its rows.  At most ``1 / hot_share`` keys qualify, so the
     result is safe to broadcast.  The row total is one scalar action; the
     per-key counts are a partial-then-final aggregation."""
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     total = df.count()
-    limit = max(int(total * hot_share), min_rows)
-    return counts.where(F.col("_rows") > limit).select(*keys)
+    return counts.where(F.col("_rows") > total * hot_share).select(*keys)
 
 
 def _salted(df: DataFrame, buckets: int) -> DataFrame:
@@ -43,10 +40,10 @@ def _copied(df: DataFrame, buckets: int) -> DataFrame:
 
 
 def salted_join(big: DataFrame, other: DataFrame, keys: Sequence[str],
-                hot_share: float = 0.01, min_rows: int = 100_000,
-                salt_buckets: int = 64) -> DataFrame:
+                hot_share: float = 0.01, salt_buckets: int | None = None) -> DataFrame:
     """Inner equi-join of ``big`` and ``other`` on ``keys`` in which hot keys
-    of either side are split over ``salt_buckets`` tasks.
+    of either side are split over ``salt_buckets`` tasks (as many as a shuffle
+    has partitions unless given).
 
     A key hot in ``big`` has its ``big`` rows spread over the buckets and its
     ``other`` rows copied to each; a key hot only in ``other`` the other way
@@ -55,8 +52,9 @@ def salted_join(big: DataFrame, other: DataFrame, keys: Sequence[str],
     ``big.join(other, keys)``).
     """
     keys = list(keys)
-    hot_big = F.broadcast(hot_keys(big, keys, hot_share, min_rows))
-    hot_other = F.broadcast(hot_keys(other, keys, hot_share, min_rows)
+    salt_buckets = salt_buckets or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_big = F.broadcast(hot_keys(big, keys, hot_share))
+    hot_other = F.broadcast(hot_keys(other, keys, hot_share)
                             .join(hot_big, keys, "left_anti"))
     hot = hot_big.unionByName(hot_other)
     big_cols = [c for c in big.columns if c not in keys]

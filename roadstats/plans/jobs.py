@@ -13,7 +13,7 @@ from roadstats.plans import profiles as P
 from roadstats.plans import quality as Q
 from roadstats.plans import table_operations as O
 from roadstats.plans import vehicles as V
-from roadstats.session import output_dir, scratch_dir
+from roadstats.session import materialize, output_dir, scratch_dir
 from roadstats.sources.tables import SCHEMAS, TABLES, load_clean, read_table
 from roadstats.streaming import streams as S
 
@@ -152,7 +152,8 @@ def join_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def semi_join_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.semi_join_top_values(*_clean(spark, data_dir, "units"))
+    units = materialize(load_clean(spark, data_dir, "units"), "clean_units")  # ranked, then filtered
+    return O.semi_join_top_values(units)
 
 
 def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,7 +329,7 @@ def invalid_vin_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_person_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     run = scratch_dir(spark, "person_dedup")
-    q = S.start_distinct_rows(S.table_stream(spark, data_dir, "persons", "persons.parquet"),
+    q = S.start_distinct_rows(S.export_stream(spark, data_dir, "persons"),
                               f"{run}/rows", f"{run}/checkpoint")
     S.run_to_end(q)
     return spark.read.schema(SCHEMAS["persons"]).parquet(f"{run}/rows")
@@ -336,28 +337,28 @@ def streaming_person_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_fatality_count(spark: SparkSession, data_dir: str) -> DataFrame:
     run = scratch_dir(spark, "fatality_count")
-    counts = S.male_fatality_counts(S.table_stream(spark, data_dir, "persons", "persons.parquet"))
+    counts = S.male_fatality_counts(S.export_stream(spark, data_dir, "persons"))
     S.run_to_end(S.start_running_counts(counts, f"{run}/counts", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/counts")
 
 
 def streaming_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = scratch_dir(spark, "state_counts")
-    counts = S.state_counts(S.table_stream(spark, data_dir, "persons", "persons.parquet"))
+    counts = S.state_counts(S.export_stream(spark, data_dir, "persons"))
     S.run_to_end(S.start_running_counts(counts, f"{run}/counts", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/counts")
 
 
 def streaming_crashes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     run = scratch_dir(spark, "crashes_per_day")
-    units = S.table_stream(spark, data_dir, "units", "units.parquet")
+    units = S.export_stream(spark, data_dir, "units")
     S.run_to_end(*S.crashes_per_day(spark, units, f"{run}/counts", f"{run}/checkpoint"))
     return S.read_day_counts(spark, f"{run}/counts")
 
 
 def streaming_charge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = scratch_dir(spark, "charge_alerts")
-    charges = S.table_stream(spark, data_dir, "charges", "charges.parquet")
+    charges = S.export_stream(spark, data_dir, "charges")
     S.run_to_end(S.start_charge_alerts(charges, f"{run}/alerts", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/alerts").select(*SCHEMAS["charges"].names, "kind")
 

@@ -22,7 +22,7 @@ import math
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,15 +71,18 @@ def model_input(persons: DataFrame, units: DataFrame) -> DataFrame:
                     *[F.coalesce(F.col(c), F.lit("NULL")).alias(c) for c in FEATURES]))
 
 
+#: Columns of the hashed feature vector, and a bound on the fit that convergence
+#: keeps it far from.
+HASHED_FEATURES = 4096
+MAX_ITERATIONS = 1000
+
+
 def _stages() -> Pipeline:
-    indexed = [f"{c}_idx" for c in FEATURES]
-    coded = [f"{c}_vec" for c in FEATURES]
+    # Hashing needs no vocabulary, so dirty codes never gather on the driver.
     return Pipeline(stages=[
-        StringIndexer(inputCols=list(FEATURES), outputCols=indexed, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=coded, handleInvalid="keep"),
-        VectorAssembler(inputCols=coded, outputCol="features"),
+        FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES),
         LogisticRegression(featuresCol="features", labelCol="killed",
-                           maxIter=10, tol=1e-5, regParam=0.001, elasticNetParam=0.0),
+                           maxIter=MAX_ITERATIONS, tol=1e-6, regParam=0.001, elasticNetParam=0.0),
     ])
 
 

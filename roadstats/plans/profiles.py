@@ -383,7 +383,9 @@ def death_delay_bands(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Killed clean person rows by the time from crash to death: under 1
     hour, 1 to 24 hours, 1 to 7 days, over 7 days; 'unknown' without a death
     or crash time, 'before crash' for inconsistent records."""
-    killed = persons.where(matches(prsn_injry_sev_id="KILLED")).select("crash_id", "prsn_death_ts")
+    # Counted first, so a crash with a large share of the killed joins as a few rows.
+    killed = (persons.where(matches(prsn_injry_sev_id="KILLED")).groupBy("crash_id", "prsn_death_ts")
+              .agg(F.count(F.lit(1)).alias("killed")))
     delay = F.unix_seconds("prsn_death_ts") - F.unix_seconds("crash_ts")
     band = (F.when(F.col("prsn_death_ts").isNull() | F.col("crash_ts").isNull(), "unknown")
             .when(delay < 0, "before crash")
@@ -392,7 +394,7 @@ def death_delay_bands(persons: DataFrame, units: DataFrame) -> DataFrame:
             .when(delay < 7 * 86400, "1 to 7 days")
             .otherwise("over 7 days"))
     joined = killed.join(crash_times(units), "crash_id", "left")
-    return frequencies(joined.select(band.alias("delay_band")), "delay_band")
+    return joined.groupBy(band.alias("delay_band")).agg(F.sum("killed").alias("n"))
 
 
 # Injury severity codes from most to least severe; a crash takes the most

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstats.functions.predicates import is_valid_vin
+from roadstats.session import materialize
 from roadstats.sources.tables import PERSON_KEY, UNIT_KEY
 
 ORPHAN_PERSON_ROWS_SQL = """
@@ -65,12 +66,11 @@ def split_by_vin(units: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_vin_quarantine(units: DataFrame, path: str) -> tuple[str, str]:
-    """Write unit rows under ``path`` in one pass, partitioned by outcome:
-    valid rows to ``path/status=valid`` (the clean table) and rejected rows,
-    with their reason, to ``path/status=quarantine``.  The input is read and
+    """Write valid unit rows to ``path/valid`` (the clean table) and rejected
+    rows, with their reason, to ``path/quarantine``.  The input is read and
     cleaned once; a rerun replaces the earlier output.  Returns the two
     folders."""
-    tagged = units.withColumn("reason", vin_reason()).withColumn(
-        "status", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine"))
-    tagged.write.mode("overwrite").partitionBy("status").parquet(path)
-    return f"{path}/status=valid", f"{path}/status=quarantine"
+    places = f"{path}/valid", f"{path}/quarantine"
+    for rows, place in zip(split_by_vin(materialize(units, "clean_units")), places, strict=True):
+        rows.write.mode("overwrite").parquet(place)
+    return places

@@ -147,18 +147,18 @@ SELECT crash_id, u.unit_nbr, d.damaged_property FROM u JOIN d USING (crash_id)
 
 
 def join_single_key(units: DataFrame, damages: DataFrame, hot_share: float = 0.01,
-                    min_rows: int = 10_000, salt_buckets: int = 64) -> DataFrame:
+                    salt_buckets: int | None = None) -> DataFrame:
     """Every clean unit paired with every clean damage note of its crash.
 
     The crash key is skewed (a bulk crash carries a large share of all
-    units), so hot crashes are salted over several tasks.  The clean unit
-    keys are written once, since finding hot crashes and splitting the join
-    read them several times.
+    units), so hot crashes are salted over several tasks.  Both sides are
+    written once, since finding hot crashes and splitting the join read them
+    several times.
     """
+    damages = materialize(damages, "clean_damages")
     keys = materialize(units.select("crash_id", "unit_nbr"), "unit_keys")
     return salted_join(keys, damages, ["crash_id"],
-                       hot_share=hot_share, min_rows=min_rows,
-                       salt_buckets=salt_buckets)
+                       hot_share=hot_share, salt_buckets=salt_buckets)
 
 
 JOIN_ATTACH_DISTINCT_SQL = """

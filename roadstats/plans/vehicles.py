@@ -25,8 +25,7 @@ SELECT node AS crash_id, min(lbl) AS group_id FROM reach GROUP BY node
 """
 
 
-def repeat_vehicle_groups(units: DataFrame, hot_share: float = 0.01,
-                          min_rows: int = 100_000) -> DataFrame:
+def repeat_vehicle_groups(units: DataFrame, hot_share: float = 0.01) -> DataFrame:
     """Crashes linked, directly or through other crashes, by a shared valid
     vehicle identification number: ``crash_id, group_id`` (the smallest
     crash of its group) for every crash with a valid vin.
@@ -41,7 +40,7 @@ def repeat_vehicle_groups(units: DataFrame, hot_share: float = 0.01,
     seen = materialize(units.where(is_valid_vin("vin"))
                        .select("vin", "crash_id").distinct(), "vin_crashes")
     first = seen.groupBy("vin").agg(F.min("crash_id").alias("b"))
-    edges = (salted_join(seen, first, ["vin"], hot_share=hot_share, min_rows=min_rows)
+    edges = (salted_join(seen, first, ["vin"], hot_share=hot_share)
              .select(F.col("crash_id").alias("a"), "b")
              .where(F.col("a") != F.col("b")))
     nodes = seen.select(F.col("crash_id").alias("node"))

@@ -75,10 +75,23 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one export table as it is delivered, repeats included.
 
-    The declared schema is given to the reader, so no footer has to be read
-    for inference and the types never depend on the data.
+    Known columns get their declared types.  Columns beyond those are kept, since
+    rows that differ only there are different rows.  A table without a column
+    that the analyses rely on is an error.
     """
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    found = spark.read.parquet(path).schema
+    missing = [c for c in REQUIRED_COLUMNS[name] if c not in found.names]
+    if missing:
+        raise ValueError(f"table {name!r} lacks required columns {missing}")
+    declared = {f.name: f for f in SCHEMAS[name].fields}
+    return spark.read.schema(T.StructType([declared.get(f.name, f) for f in found.fields])).parquet(path)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path, in any store that Spark reads, is a folder."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
 
 
 def clean(df: DataFrame) -> DataFrame:

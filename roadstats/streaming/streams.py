@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadstats.functions.predicates import matches, mentions
 from roadstats.functions.times import utc_date
-from roadstats.sources.tables import SCHEMAS
+from roadstats.sources.tables import SCHEMAS, is_folder, table_path
 
 # The final result of each stream equals these batch statements over the
 # raw tables.
@@ -69,6 +69,14 @@ def table_stream(spark: SparkSession, source_dir: str, table: str,
     return reader.parquet(source_dir)
 
 
+def export_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int = 100) -> DataFrame:
+    """Stream one table of an export, whether it is a single file or a folder of part files."""
+    path = table_path(data_dir, table)
+    if is_folder(spark, path):
+        return table_stream(spark, path, table, "*.parquet", max_files_per_trigger)
+    return table_stream(spark, data_dir, table, f"{table}.parquet", max_files_per_trigger)
+
+
 def _trigger(writer, once: bool):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
 

@@ -135,5 +135,5 @@ def test_repeat_vehicle_groups_with_a_hot_vehicle_number(spark):
                                                 (5000, "1HGCM82633A000010"), (6000, "1HGCM82633A000011")]
     units = spark.createDataFrame(rows, "crash_id long, vin string")
     got = {r.crash_id: r.group_id for r in
-           repeat_vehicle_groups(units, hot_share=0.1, min_rows=10).collect()}
+           repeat_vehicle_groups(units, hot_share=0.1).collect()}
     assert got == {**{c: 1 for c in range(1, 301)}, 5000: 1, 6000: 6000}

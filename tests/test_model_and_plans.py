@@ -115,3 +115,10 @@ def test_cleaning_combines_copies_on_the_map_side(spark):
     rows = [tuple(r) for r in df.collect()]
     got = [tuple(r) for r in clean(df).collect()]
     assert sorted(map(repr, got)) == sorted(map(repr, set(rows)))
+
+
+def test_the_fit_stops_because_it_converged(spark, sf0001):
+    from roadstats.plans import model
+    from roadstats.sources.tables import load_clean
+    data = model.model_input(load_clean(spark, sf0001, "persons"), load_clean(spark, sf0001, "units"))
+    assert model.fit(data).stages[-1].summary.totalIterations < model.MAX_ITERATIONS

@@ -148,7 +148,7 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
             [(rng.randint(1, 200), f"n{i}") for i in range(300)] + [(None, "orphan")]
     b = spark.createDataFrame(big, "crash_id long, unit_nbr int")
     o = spark.createDataFrame(other, "crash_id long, damaged_property string")
-    salted = salted_join(b, o, ["crash_id"], hot_share=0.05, min_rows=10, salt_buckets=8)
+    salted = salted_join(b, o, ["crash_id"], hot_share=0.05, salt_buckets=8)
     assert salted.columns == ["crash_id", "unit_nbr", "damaged_property"]
     plain = b.join(o, "crash_id")
     assert Counter(_rows(salted)) == Counter(_rows(plain))
@@ -171,6 +171,6 @@ def test_salted_join_handles_a_key_hot_only_on_the_other_side(spark):
     other = [(777, f"note{i}") for i in range(900)] + [(rng.randint(1, 300), f"n{i}") for i in range(600)]
     b = spark.createDataFrame(big, "crash_id long, unit_nbr int")
     o = spark.createDataFrame(other, "crash_id long, damaged_property string")
-    salted = salted_join(b, o, ["crash_id"], hot_share=0.05, min_rows=10, salt_buckets=8)
+    salted = salted_join(b, o, ["crash_id"], hot_share=0.05, salt_buckets=8)
     assert Counter(_rows(salted)) == Counter(_rows(b.join(o, "crash_id")))
     assert salted.where(F.col("crash_id") == 777).count() == 2 * 900

@@ -188,3 +188,42 @@ def test_csv_placeholder_text_is_not_null_and_flags_may_be_booleans(spark, scrat
         {"name": "damages", "path": path, "header": True, "inferSchema": False},
         {"name": "units", "path": "/data/units.csv", "header": "False", "infer_schema": "true"}]}))
     assert [(e.header, e.infer_schema, e.fmt) for e in entries] == [(True, False, "csv"), (False, True, "csv")]
+
+
+def test_csv_folder_binds_each_file_by_its_own_header(spark, scratch):
+    import os
+
+    from pyspark.sql import types as T
+
+    from roadstats.sources.csv import read_csv
+    rows = {"a.csv": "crash_id,unit_nbr,at\n1,2,2022-01-01 05:00:00\n", "b.csv": "unit_nbr,crash_id,at\n4,3,2022-01-02\n"}
+    for name, text in rows.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    schema = T.StructType([T.StructField("crash_id", T.LongType()), T.StructField("unit_nbr", T.IntegerType()),
+                           T.StructField("at", T.TimestampType())])
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        found = read_csv(spark, scratch, schema, multiLine="false").selectExpr("crash_id", "unit_nbr", "unix_seconds(at)").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(map(tuple, found)) == [(1, 2, 1641013200), (3, 4, 1641081600)]
+
+
+def test_tables_keep_extra_columns_and_must_have_the_required_ones(spark, scratch):
+    import pytest
+
+    from roadstats.sources.tables import load_clean
+    damages = spark.createDataFrame([(1, "FENCE", "x"), (1, "FENCE", "y")], "crash_id long, damaged_property string, note string")
+    damages.write.parquet(f"{scratch}/damages.parquet")
+    assert load_clean(spark, scratch, "damages").count() == 2
+    damages.drop("damaged_property").write.parquet(f"{scratch}/other/damages.parquet")
+    with pytest.raises(ValueError, match="damaged_property"):
+        load_clean(spark, f"{scratch}/other", "damages")
+
+
+def test_streams_read_tables_of_several_files(spark, scratch, odd):
+    from roadstats.plans import jobs
+    from roadstats.sources.tables import load_clean, read_table
+    read_table(spark, odd, "persons").repartition(3).write.parquet(f"{scratch}/persons.parquet")
+    assert jobs.streaming_person_dedup(spark, scratch).count() == load_clean(spark, odd, "persons").count()
