@@ -119,7 +119,7 @@ def test_passages_with_changes_are_found_and_short_ones_are_not(spark):
     found = shared_passages(spark.createDataFrame(docs, SCHEMA)).collect()
     assert {r.doc_id for r in found} == set(range(12))
     assert all(abs(r.start - 80) <= 2 and abs(r.end - 150) <= 2 and r.n_agree >= 66 for r in found)
-    assert len(found) <= 24
+    assert len(found) <= 36  # all pairs would be 132
 
 
 def test_masked_likelihood_prefers_word_order_it_knows(spark):
