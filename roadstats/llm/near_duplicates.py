@@ -41,7 +41,7 @@ class Scheme:
     chunks: int = 12
     width: int = 6
     max_distance: int = 32
-    block: int = 256
+    block: int = 512
 
     @property
     def values(self) -> int:
