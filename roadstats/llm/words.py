@@ -7,6 +7,7 @@ made for a word.  A word is a run of UTF-8 bytes that a `WordRule` lets through.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,6 +65,17 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[at[0]:at[-1]], at - at[0]
 
 
+def pieces(texts: pa.Array, size: int = 1 << 21) -> Iterator[pa.Array]:
+    """``texts`` in runs of at most ``size`` bytes, which bounds the memory that their
+    words need; a longer text is a run of its own."""
+    _, at = text_buffer(texts)
+    start = 0
+    while start < len(texts):
+        end = max(start + 1, int(np.searchsorted(at, at[start] + size, "right")) - 1)
+        yield texts.slice(start, end - start)
+        start = end
+
+
 @dataclass
 class Words:
     """All words of some texts: text i has the words first[i] to first[i+1]."""
