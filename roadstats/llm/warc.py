@@ -89,9 +89,13 @@ def resolve_revisits(records: DataFrame, slice_by: str = "day") -> DataFrame:
     found = found.withColumn("outcome", F.when(F.col("_base").isNull(), "missing").when(agrees, "resolved")
                              .when(~agrees, "changed").otherwise("unchecked"))
     found = found.withColumn("response_id", F.when(F.col("outcome").isin("resolved", "unchecked"), F.col("_base.id"))).drop("_base")
-    bodies = known.where("record_type = 'response' and status = 200").select(
-        F.col("record_id").alias("response_id"), F.col("_headers").alias("_old"), "status", "body")
+    # Revisits without a response match nothing; a number of their own spreads them over the tasks.
+    spread = F.when(F.col("response_id").isNull(), F.xxhash64("record_id", "captured_at").bitwiseOR(F.lit(1))).otherwise(F.lit(0))
+    found = found.withColumn("_body", F.struct(F.col("response_id").alias("id"), spread.cast("long").alias("spread")))
+    bodies = known.where("record_type = 'response' and status = 200 and record_id is not null").select(
+        F.struct(F.col("record_id").alias("id"), F.lit(0).cast("long").alias("spread")).alias("_body"),
+        F.col("_headers").alias("_old"), "status", "body")
     new = F.map_filter("_headers", lambda k, v: ~k.isin(*FIXED_HEADERS))
     merged = F.map_concat(F.map_filter("_old", lambda k, v: ~F.map_contains_key(new, k)), new)
-    return (found.join(bodies.dropDuplicates(["response_id"]), "response_id", "left")
+    return (found.join(bodies.dropDuplicates(["_body"]), "_body", "left").drop("_body")
             .withColumn("headers", F.coalesce(merged, F.col("_headers"))).drop("_headers", "_old"))
