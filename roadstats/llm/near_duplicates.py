@@ -9,8 +9,8 @@ every such pair together.
 
 Large groups of near copies never turn into all their pairs.  A spanning forest
 of the closest signatures in each bucket connects what all pairs would connect.
-Its links within buckets of equal chunks are confirmed first and join most near
-copies.  The full set of keys then shows which components lie close to one
+Links within blocks of the buckets of equal chunks are confirmed first and join
+most near copies.  The full set of keys then shows which components lie close to one
 another, and their texts are compared block by block on the full shingle sets.
 """
 
@@ -135,21 +135,49 @@ def _apart(labels: np.ndarray, side: np.ndarray, cross: bool) -> np.ndarray:
     return apart & (side[:, None] != side[None, :]) if cross else apart
 
 
+def _dealt(members: DataFrame, group: str, size: int) -> DataFrame:
+    """``members`` with a block ``p`` = ``q`` of about ``size`` for each; a set lands beside others in every group."""
+    blocks = members.groupBy(group).agg(F.ceil(F.count("*") / size).alias("blocks"))
+    side = F.pmod(F.xxhash64("set_id", group), F.col("blocks")).cast("int")
+    return members.join(blocks, group).withColumns({"side": side, "p": side, "q": side}).drop("blocks")
+
+
 def _in_blocks(members: DataFrame, group: str, size: int) -> DataFrame:
-    """``members`` of large groups copied so that every two blocks of a group meet as (``p``, ``q``)."""
-    blocks = members.groupBy(group).agg(F.ceil(F.count("*") / size).cast("int").alias("blocks"))
-    side = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    return (members.join(blocks, group).withColumn("side", side)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumns({"p": F.least("side", "other"), "q": F.greatest("side", "other")}).drop("blocks", "other"))
+    """``members`` of large groups copied so that every two with different labels meet in a pair of blocks (``p``, ``q``).
+
+    The commonest label of a large group has blocks of its own.  They meet the
+    other blocks but not one another, so a few outsiders in a huge group of near
+    copies cost a few copies of each member, however large the group is.  Groups
+    with a single label are left out.
+    """
+    sizes = members.groupBy(group, "label").agg(F.count("*").alias("n")).groupBy(group).agg(
+        F.sum("n").alias("total"), F.max(F.struct("n", F.col("label").alias("of"))).alias("top"))
+    split = F.col("total") > size
+    blocks = sizes.where("total > top.n").select(
+        group, F.when(split, F.col("top.of")).alias("main"),
+        F.when(split, F.ceil((F.col("total") - F.col("top.n")) / size)).otherwise(1).cast("int").alias("others"),
+        F.when(split, F.ceil(F.col("top.n") / size)).otherwise(0).cast("int").alias("mains"))
+    of_main, chance = F.col("label").eqNullSafe(F.col("main")), F.xxhash64("set_id")
+    side = F.when(of_main, F.col("others") + F.pmod(chance, F.greatest("mains", F.lit(1)))).otherwise(F.pmod(chance, F.col("others")))
+    last = F.col("others") + F.when(of_main, 0).otherwise(F.col("mains")) - 1
+    return (members.join(blocks, group).withColumn("side", side.cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+            .withColumns({"p": F.least("side", "other"), "q": F.greatest("side", "other")})
+            .drop("main", "others", "mains", "other"))
 
 
 def _candidates(sets: DataFrame, scheme: Scheme, errors: int) -> DataFrame:
-    """Pairs ``a, b`` of sets with different labels: a spanning forest of all that share a key and are close."""
+    """Pairs ``a, b`` of sets with different labels: a spanning forest of those that share a key and are close.
+
+    With ``errors`` the forest spans every bucket.  Without, it spans each block of
+    a large bucket: a set has other neighbours in each of its buckets, which joins
+    large groups at a cost that grows with their size alone.
+    """
     members = _members(sets.select("set_id", "signature", "label"), scheme, errors)
     mixed = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    buckets = materialize(members.join(mixed.select("key"), "key").select("key", "set_id"), "signature_buckets")
-    rows = (_in_blocks(buckets, "key", scheme.block).join(sets.select("set_id", "signature", "label"), "set_id")
+    buckets = materialize(members.join(mixed.select("key"), "key").select("key", "set_id", "label"), "signature_buckets")
+    blocks = (_in_blocks if errors else _dealt)(buckets, "key", scheme.block)
+    rows = (blocks.join(sets.select("set_id", "signature"), "set_id")
             .groupBy("key", "p", "q").agg(F.collect_list(F.struct("set_id", "label", "signature", "side")).alias("members")))
 
     def links(members: list[dict], cross: bool) -> list[dict]:

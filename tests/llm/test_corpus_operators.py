@@ -12,7 +12,7 @@ import pytest
 
 from roadstats.llm.decontamination import find_contamination
 from roadstats.llm.masked_lm import Shape, score_documents, train
-from roadstats.llm.near_duplicates import near_duplicates
+from roadstats.llm.near_duplicates import Scheme, near_duplicates
 from roadstats.llm.packing import pack_documents, pack_histogram
 from roadstats.llm.passages import shared_passages
 from roadstats.llm.warc import resolve_revisits
@@ -35,8 +35,8 @@ def _texts(seed: int, n: int = 60) -> list[str | None]:
     return out + out[-3:]
 
 
-@pytest.mark.parametrize("shingle", [2, 5])
-def test_near_duplicates_equal_all_pairs(spark, shingle):
+@pytest.mark.parametrize(("shingle", "block"), [(2, 512), (5, 512), (2, 3)])
+def test_near_duplicates_equal_all_pairs(spark, shingle, block):
     texts = _texts(shingle)
     sets = []
     for t in texts:
@@ -49,7 +49,7 @@ def test_near_duplicates_equal_all_pairs(spark, shingle):
                 if a and 100 * len(a & b) >= 80 * len(a | b):
                     parent[i] = parent[j] = min(parent[i], parent[j])
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, shingle=shingle).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, shingle=shingle, scheme=Scheme(block=block)).collect()}
     assert found == {i: (len(s), parent[i]) for i, s in enumerate(sets)}
 
 
