@@ -7,12 +7,13 @@ batch may be delivered twice.  Two table kinds handle that:
   Each batch writes only its *new* rows (batch rows, deduplicated, minus
   the rows already held, NULL equal to NULL) into its own folder.
 * :class:`UpsertTable` keeps one current row per key; a later batch's row
-  replaces the stored one.  Each merge writes a new snapshot of the table.
+  replaces the stored one.  Each merge rewrites the parts of the table that
+  hold its keys.
 
-Both keep a ledger of applied batches next to the data.  A batch folder or
-snapshot only counts once its ledger entry is written, so a job stopped
-half-way re-runs the unfinished batch (its folder is overwritten) and skips
-the finished ones; applying a batch again adds nothing.
+Both keep a ledger of applied batches next to the data.  A batch folder only
+counts once its ledger entry is written, so a job stopped half-way re-runs the
+unfinished batch (its folder is overwritten) and skips the finished ones;
+applying a batch again adds nothing.
 """
 
 from __future__ import annotations
@@ -49,6 +50,7 @@ class _Ledger:
 
 
 _ROW_HASH = "_row_hash"
+_BUCKET = "_bucket"
 
 
 def _with_row_hash(df: DataFrame) -> DataFrame:
@@ -124,25 +126,44 @@ def latest_per_key(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 class UpsertTable:
     """A table with one current row per key, later batches replacing earlier
-    versions of a key.  Keys never match across NULL."""
+    versions of a key.  Keys never match across NULL.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    Keys are spread over ``buckets`` by hash.  A merge rewrites only the buckets
+    that its batch touches, each into a folder of its own version; the table is
+    the newest version of every bucket.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.buckets = buckets
         self.ledger = _Ledger(spark, path)
 
-    def _snapshot(self, version: int) -> str:
-        return f"{self.path}/snapshot_{version:06d}"
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/version_{version:06d}"
 
     def applied(self) -> list[str]:
         return [b for b, _ in self.ledger.entries()]
 
+    def _newest(self) -> dict[int, int]:
+        """The newest version of each bucket, from the short lists that merges leave."""
+        lists = [f"{self._folder(version)}/touched" for _, version in self.ledger.entries()]
+        if not lists:
+            return {}
+        return dict(self.spark.read.schema(f"{_BUCKET} int, version bigint").parquet(*lists)
+                    .groupBy(_BUCKET).agg(F.max("version")).collect())
+
+    def _read(self, newest: dict[int, int]) -> DataFrame:
+        return self.spark.read.parquet(*[
+            f"{self._folder(version)}/rows/{_BUCKET}={bucket}" for bucket, version in sorted(newest.items())])
+
     def table(self) -> DataFrame | None:
-        entries = self.ledger.entries()
-        if not entries:
-            return None
-        return self.spark.read.parquet(self._snapshot(entries[-1][1]))
+        """The current rows, or None before the first batch."""
+        entries, newest = self.ledger.entries(), self._newest()
+        if entries and not newest:  # all batches were empty
+            return self.spark.read.parquet(f"{self._folder(entries[-1][1])}/winners").drop(_BUCKET)
+        return self._read(newest) if newest else None
 
     def merge(self, batch: DataFrame, batch_id: str) -> int:
         """Merge one batch; returns the number of keys it wrote (0 when the
@@ -150,15 +171,20 @@ class UpsertTable:
         entries = self.ledger.entries()
         if batch_id in {b for b, _ in entries}:
             return 0
-        winners = latest_per_key(batch, self.keys)
-        current = self.table()
-        if current is None:
-            merged = winners
-        else:
-            kept = current.join(winners.select(*self.keys), self.keys, "left_anti")
-            merged = kept.select(*batch.columns).unionByName(winners)
         version = (entries[-1][1] + 1) if entries else 0
-        merged.write.mode("overwrite").parquet(self._snapshot(version))
+        folder, newest = self._folder(version), self._newest()
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        latest_per_key(batch, self.keys).withColumn(_BUCKET, bucket).write.mode("overwrite").parquet(f"{folder}/winners")
+        winners = self.spark.read.parquet(f"{folder}/winners")
+        touched = [r[_BUCKET] for r in winners.select(_BUCKET).distinct().collect()]
+        self.spark.createDataFrame([(b, version) for b in touched], f"{_BUCKET} int, version bigint").coalesce(
+            1).write.mode("overwrite").parquet(f"{folder}/touched")
+        merged, held = winners, {b: newest[b] for b in touched if b in newest}
+        if held:
+            kept = self._read(held).join(winners.select(*self.keys), self.keys, "left_anti")
+            merged = kept.select(*batch.columns).withColumn(_BUCKET, bucket).unionByName(winners)
+        # Rebalancing splits buckets that are too large for one task.
+        merged.hint("rebalance", _BUCKET).write.mode("overwrite").partitionBy(_BUCKET).parquet(f"{folder}/rows")
         keys_written = winners.count()
         self.ledger.record(batch_id, version, keys_written)
         return keys_written

@@ -13,7 +13,7 @@ from roadstats.plans import profiles as P
 from roadstats.plans import quality as Q
 from roadstats.plans import table_operations as O
 from roadstats.plans import vehicles as V
-from roadstats.session import materialize, output_dir, scratch_dir
+from roadstats.session import materialize, output_dir, run_dir
 from roadstats.sources.tables import SCHEMAS, TABLES, load_clean, read_table
 from roadstats.streaming import streams as S
 
@@ -324,11 +324,11 @@ def invalid_vin_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Streams --------------------------------------------------------------------------------
 # Each runs its stream over the table's files in ``data_dir`` until every
-# file is processed, with state, sink and checkpoint in a fresh folder under
-# the session's working folder, and returns the final result.
+# file is processed and returns the final result.  State, sink and checkpoint
+# lie in the run folder, so a stream that was stopped goes on where it was.
 
 def streaming_person_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = scratch_dir(spark, "person_dedup")
+    run = run_dir(spark, "person_dedup")
     q = S.start_distinct_rows(S.export_stream(spark, data_dir, "persons"),
                               f"{run}/rows", f"{run}/checkpoint")
     S.run_to_end(q)
@@ -336,28 +336,28 @@ def streaming_person_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_fatality_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = scratch_dir(spark, "fatality_count")
+    run = run_dir(spark, "fatality_count")
     counts = S.male_fatality_counts(S.export_stream(spark, data_dir, "persons"))
     S.run_to_end(S.start_running_counts(counts, f"{run}/counts", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/counts")
 
 
 def streaming_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = scratch_dir(spark, "state_counts")
+    run = run_dir(spark, "state_counts")
     counts = S.state_counts(S.export_stream(spark, data_dir, "persons"))
     S.run_to_end(S.start_running_counts(counts, f"{run}/counts", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/counts")
 
 
 def streaming_crashes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = scratch_dir(spark, "crashes_per_day")
+    run = run_dir(spark, "crashes_per_day")
     units = S.export_stream(spark, data_dir, "units")
     S.run_to_end(*S.crashes_per_day(spark, units, f"{run}/counts", f"{run}/checkpoint"))
     return S.read_day_counts(spark, f"{run}/counts")
 
 
 def streaming_charge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = scratch_dir(spark, "charge_alerts")
+    run = run_dir(spark, "charge_alerts")
     charges = S.export_stream(spark, data_dir, "charges")
     S.run_to_end(S.start_charge_alerts(charges, f"{run}/alerts", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/alerts").select(*SCHEMAS["charges"].names, "kind")

@@ -95,6 +95,17 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return _join(work_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def run_dir(spark: SparkSession, name: str) -> str:
+    """Folder for the state of a load or stream that can be resumed.
+
+    ``roadstats.run.dir`` names the run: with the same value a later session
+    finds what an earlier one has done and goes on from there, so use one value
+    for one export.  When it is not set, every call starts afresh.
+    """
+    root = spark.conf.get("roadstats.run.dir", None)
+    return _join(root, name) if root else scratch_dir(spark, name)
+
+
 def _join(root: str, *parts: str) -> str:
     if "://" in root:
         return "/".join([root.rstrip("/"), *parts])

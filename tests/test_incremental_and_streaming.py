@@ -11,6 +11,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from roadstats.operators.incremental import AppendOnlyTable, UpsertTable, latest_per_key
+from roadstats.plans import jobs
 from roadstats.sources.tables import SCHEMAS, read_table
 from roadstats.streaming import streams as S
 
@@ -81,6 +82,34 @@ def test_upsert_table_later_batches_replace_and_rerun_changes_nothing(spark, scr
     assert _rows(resumed.table()) == want
 
 
+def test_upsert_table_rewrites_only_the_parts_that_a_batch_touches(spark, scratch):
+    schema = "k long, v string"
+    table = UpsertTable(spark, os.path.join(scratch, "u"), ["k"], buckets=16)
+    assert table.merge(spark.createDataFrame([], schema), "none") == 0
+    assert _rows(table.table()) == Counter()
+    table.merge(spark.createDataFrame([(i, "old") for i in range(200)], schema), "b0")
+    assert table.merge(spark.createDataFrame([(7, "new")], schema), "b1") == 1
+    written = [len(glob.glob(os.path.join(scratch, "u", f"version_{v:06d}", "rows", "_bucket=*"))) for v in (1, 2)]
+    assert written == [16, 1]
+    assert _rows(table.table()) == Counter([(i, "new" if i == 7 else "old") for i in range(200)])
+
+
+def test_stream_job_goes_on_where_an_earlier_run_stopped(spark, scratch):
+    persons = read_table(spark, _odd("persons"), "persons")
+    export, sent = os.path.join(scratch, "export"), []
+    job = jobs.streaming_person_dedup
+    spark.conf.set("roadstats.run.dir", os.path.join(scratch, "run"))
+    try:
+        for remainder in (0, 1):  # the second delivery repeats the first
+            sent.append(persons.where(F.pmod("crash_id", F.lit(2)) <= remainder))
+            sent[-1].write.mode("append").parquet(os.path.join(export, "persons.parquet"))
+            assert _rows(job(spark, export)) == _rows(sent[-1].distinct())
+        batches = os.listdir(os.path.join(scratch, "run", "person_dedup", "checkpoint", "commits"))
+        assert {"0", "1"} <= set(batches)
+    finally:
+        spark.conf.unset("roadstats.run.dir")
+
+
 def _stage_files(spark, df, folder, parts, prefix):
     """Write ``df`` as ``parts`` Parquet files named ``<prefix>-<k>.parquet``
     in ``folder``; file k holds rows with ``_k = k``."""
