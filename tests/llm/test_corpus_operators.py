@@ -122,6 +122,20 @@ def test_passages_with_changes_are_found_and_short_ones_are_not(spark):
     assert len(found) <= 36  # all pairs would be 132
 
 
+def test_exact_passages_are_found_whoever_holds_their_parts(spark):
+    rng = random.Random(7)
+    words = lambda n: [f"v{rng.randint(0, 10**6)}" for _ in range(n)]
+    shared, line = words(60), words(12)
+    # Documents with smaller and larger ids hold the passage in parts of 20 words.
+    docs = [(i, " ".join(words(30) + shared[a:a + 20] + words(30)), "x")
+            for i, a in enumerate([*range(0, 41, 5)] * 2) for i in (i, 100 + i)]
+    docs += [(i, " ".join(words(40) + shared + words(40)), "x") for i in (50, 51)]
+    # The line repeats inside both documents.
+    docs += [(i, " ".join(words(40) + line * 6 + words(n)), "x") for i, n in ((60, 20), (61, 50))]
+    found = {(r.doc_id, r.other_id) for r in shared_passages(spark.createDataFrame(docs, SCHEMA)).collect()}
+    assert found == {(50, 51), (51, 50), (60, 61), (61, 60)}
+
+
 def test_masked_likelihood_prefers_word_order_it_knows(spark):
     rng = random.Random(8)
     # Made-up sentences in which each word tells its neighbours.
