@@ -136,6 +136,20 @@ def test_exact_passages_are_found_whoever_holds_their_parts(spark):
     assert found == {(50, 51), (51, 50), (60, 61), (61, 60)}
 
 
+def test_passages_with_scattered_changes_are_found(spark):
+    rng = random.Random(9)
+    words = lambda n: [f"v{rng.randint(0, 10**7)}" for _ in range(n)]
+    docs = []
+    for i in range(0, 200, 2):
+        passage = words(70)
+        changed = passage[:]
+        for at in rng.sample(range(2, 68), 7):
+            changed[at] = "changed"
+        docs += [(i, " ".join(words(40) + passage + words(40)), "x"), (i + 1, " ".join(words(20) + changed + words(60)), "x")]
+    found = {r.doc_id for r in shared_passages(spark.createDataFrame(docs, SCHEMA)).collect()}
+    assert len(found) >= 190
+
+
 def test_masked_likelihood_prefers_word_order_it_knows(spark):
     rng = random.Random(8)
     # Made-up sentences in which each word tells its neighbours.
