@@ -1,7 +1,7 @@
 """Secret scan by assignment-aware lexing.
 
 Source code and configuration files give names to their literals.  The scan
-reads every ``name = literal`` (also ``:``, ``:=`` and ``=>``), follows
+reads every ``name = literal`` (also ``:``, ``:=``, ``=>`` and ``name: type =``), follows
 constants that are assigned on to other names, and scores each literal by the
 names it reaches: a random-looking value called ``db_password`` is a secret,
 the same value called ``colour`` is not.  Three fixed patterns (labelled
@@ -34,7 +34,7 @@ _MIN_LABELLED, _MIN_ACCESS = 12, 18
 
 #: An assignment sign, and what may stand on either side of it.
 _SIGN = re.compile(r":=|=>|(?<![=!<>:])[=:](?![=:/])")
-_NAME = re.compile(r"""([A-Za-z_$][\w$.-]{0,127})["'`\]]{0,2}[\x20\t]{0,16}\Z""", re.A)
+_NAME = re.compile(r"""([A-Za-z_$][\w$.-]{0,127})["'`\]]{0,2}\Z""", re.A)
 _LITERAL = re.compile(
     r"""[\x20\t]*(?:"([^"\n]*)"|'([^'\n]*)'|`([^`\n]*)`|([^\s"'`,;(){}\[\]<>]+))""")
 _NAME_ROOM = 150
@@ -71,20 +71,48 @@ def _randomness(value: str) -> float:
     return 0.0 if kinds < 2 else min(1.0, entropy / 4)
 
 
+def _name_before(text: str, end: int) -> str:
+    """The name that stands before a sign, with any number of blanks between them."""
+    while end and text[end - 1] in " \t":
+        end -= 1
+    name = _NAME.search(text[max(0, end - _NAME_ROOM):end])
+    return name[1] if name else ""
+
+
+def _is_type(said: str) -> bool:
+    """Whether the words between ``:`` and ``=`` can be a type, such as ``dict[str, str] | None``."""
+    depth = 0
+    for c in said:
+        depth += (c in "[<(") - (c in "]>)")
+        if depth < 0 or not depth and not (c.isalnum() or c in "_$.?!&'*| \t]>)"):
+            return False
+    return not depth and not said.isspace() and said != ""
+
+
 def _literals(text: str) -> Iterator[Finding]:
     """Literals whose own name, or a name they are assigned on to, is sensitive."""
     constants: dict[str, tuple[int, int]] = {}
     told: dict[tuple[int, int], float] = {}
+    colon = None  # if the last sign was one: its name, its end, the end of its value, and what told held for that
     for sign in _SIGN.finditer(text):
-        name = _NAME.search(text[max(0, sign.start() - _NAME_ROOM):sign.start()])
+        own = name = _name_before(text, sign.start())
         value = _LITERAL.match(text, sign.end())
+        if colon and sign[0] == "=" and value and colon[2] <= sign.start() and _is_type(text[colon[1]:sign.start()]):
+            name, at, end, span, before = colon
+            # A type is no value; one with digits, or with a further word behind it, may be.
+            if span and not re.search(r"\d", text[at:end]) and not text[end:sign.start()].strip()[:1].isalnum():
+                told[span] = before
+        colon = (name, sign.end(), sign.end(), None, 0.0) if name and sign[0] == ":" else None
         if not name or not value:
             continue
         span = value.span(value.lastindex)
         if value.lastindex == 4:  # a bare word may name an earlier constant
             span = constants.get(value[4], span)
-        constants[name[1]] = span
-        told[span] = max(told.get(span, 0.0), _sensitivity(name[1]))
+        constants[name] = span
+        if colon:
+            colon = name, sign.end(), value.end(), span, told.get(span, 0.0)
+        # In prose the words after a colon are no type, so both names count.
+        told[span] = max(told.get(span, 0.0), _sensitivity(name), _sensitivity(own))
     for (start, end), score in told.items():
         if score and score + _randomness(text[start:end]) >= 1.6:
             yield Finding("literal", start, end, start)
