@@ -28,10 +28,20 @@ def clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    groups = near_duplicates.near_duplicates(docs.select("doc_id", "text"))
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One document of each group of near copies: the one with the smallest id.
+
+    Rows are told apart by a number of their own, so texts without an id, and
+    different texts under one id, all stay.  Blank texts count as copies if
+    their ids are equal.
+    """
+    # The numbers hold only once they are written.
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    groups = near_duplicates.near_duplicates(rows.select("_row", "text"), key="_row")
+    blank = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    first = (groups.join(rows.select("_row", "doc_id"), "_row")
+             .groupBy(F.when(blank, F.col("doc_id")).alias("id"), F.when(~blank, F.col("component_id")).alias("component"))
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from corpus_pipeline import deduplicate
 from roadstats.llm.decontamination import find_contamination
 from roadstats.llm.masked_lm import Shape, score_documents, train
 from roadstats.llm.near_duplicates import Scheme, near_duplicates
@@ -53,6 +54,15 @@ def test_near_duplicates_equal_all_pairs(spark, shingle, block):
     assert found == {i: (len(s), parent[i]) for i, s in enumerate(sets)}
 
 
+def test_deduplication_keeps_different_texts_whatever_their_ids(spark):
+    text = lambda c: " ".join(f"{c}{i}" for i in range(30))
+    docs = [(None, text("a"), "x"), (None, text("b"), "x"), (1, text("c"), "x"), (1, text("d"), "x"),
+            (3, text("e"), "x"), (2, text("e"), "x"), (2, text("e"), "x"), (None, text("e"), "x"), (4, None, "x"), (4, None, "x")]
+    kept = deduplicate(spark, spark.createDataFrame(docs, SCHEMA), "").collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted(
+        [(0, text("a")), (0, text("b")), (1, text("c")), (1, text("d")), (2, text("e")), (4, "")])
+
+
 def test_contamination_equals_a_window_by_window_search(spark):
     rng = random.Random(4)
     items = [" ".join(f"w{rng.randint(0, 40)}" for _ in range(n)) for n in (30, 12, 10, 4, 1)] + [None, "", "?!"]
