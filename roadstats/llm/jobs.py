@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstats.llm import decontamination, html_text, masked_lm, near_duplicates, packing, passages, quality, secrets, urls
+from roadstats.llm import decontamination, html_text, lines, masked_lm, near_duplicates, packing, passages, quality, secrets, urls
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,3 +94,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of each web page."""
     text = html_text.extract_text(_table(spark, data_dir, "pages"))
     return text.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses to earlier documents, with a digest of what stays."""
+    found = lines.drop_repeated_lines(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("clean_text", 256).alias("kept_sha256"))
