@@ -7,14 +7,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadstats.plans import analyses as A
+from roadstats.plans import columns as C
 from roadstats.plans import estimates as E
 from roadstats.plans import model as M
 from roadstats.plans import profiles as P
 from roadstats.plans import quality as Q
+from roadstats.plans import risk as R
 from roadstats.plans import table_operations as O
+from roadstats.plans import timeliness as L
 from roadstats.plans import vehicles as V
+from roadstats.plans.release import release_persons
 from roadstats.session import materialize, output_dir, run_dir
-from roadstats.sources.tables import SCHEMAS, TABLES, load_clean, read_table
+from roadstats.sources.tables import TABLES, load_clean, read_table
 from roadstats.streaming import streams as S
 
 
@@ -294,22 +298,44 @@ def crash_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the per-crash summary, writes it as a table (replacing an
     earlier run) and returns the written table."""
     summary = P.crash_summary(*_clean(spark, data_dir, "units", "persons", "charges"))
-    path = output_dir(spark, "crash_summary")
+    path = output_dir(spark, "crash_summary", data_dir)
     summary.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def injury_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.injury_risk_factors(load_clean(spark, data_dir, "persons"), read_table(spark, data_dir, "units"))
+
+
+def late_report_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.late_report_share(read_table(spark, data_dir, "units"), read_table(spark, data_dir, "receipts"))
+
+
+def expected_crash_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.expected_crash_counts(read_table(spark, data_dir, "units"), read_table(spark, data_dir, "receipts"))
+
+
+def public_person_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the person records that may be published, with a report of how many
+    are withheld, and returns the released ones."""
+    return release_persons(load_clean(spark, data_dir, "persons"), output_dir(spark, "public_person_release", data_dir))
+
+
 # Validation ---------------------------------------------------------------------------
 
 def orphan_person_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the orphan person rows to a quarantine table and returns it."""
     orphans = Q.orphan_person_rows(load_clean(spark, data_dir, "persons"),
                                    read_table(spark, data_dir, "units"))
-    path = output_dir(spark, "orphan_person_rows")
+    path = output_dir(spark, "orphan_person_rows", data_dir)
     orphans.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def code_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.code_spelling_variants({t: load_clean(spark, data_dir, t) for t in ("persons", "units", "endorsements", "restrictions")})
+
+
 def person_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.person_key_conflicts(load_clean(spark, data_dir, "persons"))
 
@@ -318,7 +344,7 @@ def invalid_vin_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Splits clean units into a valid table and a quarantine table and
     returns the quarantined rows with their reason."""
     _, quarantine = Q.write_vin_quarantine(load_clean(spark, data_dir, "units"),
-                                           output_dir(spark, "units_by_vin"))
+                                           output_dir(spark, "units_by_vin", data_dir))
     return spark.read.parquet(quarantine).select("crash_id", "unit_nbr", "vin", "reason")
 
 
@@ -329,10 +355,10 @@ def invalid_vin_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_person_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_dir(spark, "person_dedup")
-    q = S.start_distinct_rows(S.export_stream(spark, data_dir, "persons"),
-                              f"{run}/rows", f"{run}/checkpoint")
+    persons = S.export_stream(spark, data_dir, "persons")
+    q = S.start_distinct_rows(persons, f"{run}/rows", f"{run}/checkpoint")
     S.run_to_end(q)
-    return spark.read.schema(SCHEMAS["persons"]).parquet(f"{run}/rows")
+    return spark.read.schema(persons.schema).parquet(f"{run}/rows")
 
 
 def streaming_fatality_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,7 +386,14 @@ def streaming_charge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_dir(spark, "charge_alerts")
     charges = S.export_stream(spark, data_dir, "charges")
     S.run_to_end(S.start_charge_alerts(charges, f"{run}/alerts", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/alerts").select(*SCHEMAS["charges"].names, "kind")
+    return spark.read.parquet(f"{run}/alerts").select(*charges.columns, "kind")
+
+
+def streaming_fatality_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = run_dir(spark, "fatality_notices")
+    notices = S.fatality_notices(S.export_stream(spark, data_dir, "persons"), S.export_stream(spark, data_dir, "units"))
+    S.run_to_end(S.start_notices(notices, f"{run}/notices", f"{run}/checkpoint"))
+    return spark.read.schema(notices.schema).parquet(f"{run}/notices")
 
 
 # Vehicles, estimates and the risk model ----------------------------------------------------

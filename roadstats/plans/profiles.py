@@ -257,10 +257,11 @@ def unlicensed_driver_severity(persons: DataFrame) -> DataFrame:
 
 
 # Unicode white space as one regular-expression class (the Java ``(?U)\s``).
-_WS = r"[\s\x{0B}\x{85}\p{Z}]"
+#: A character of white space, for DuckDB.
+WHITE_SPACE = r"[\s\x{0B}\x{85}\p{Z}]"
 CHARGE_TEXT_COUNTS_SQL = f"""
-SELECT upper(regexp_replace(regexp_replace(charge, '^{_WS}+|{_WS}+$', '', 'g'),
-                            '{_WS}+', ' ', 'g')) AS charge_norm,
+SELECT upper(regexp_replace(regexp_replace(charge, '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g'),
+                            '{WHITE_SPACE}+', ' ', 'g')) AS charge_norm,
        count(*) AS n
 FROM (SELECT DISTINCT * FROM charges) c GROUP BY charge_norm
 """

@@ -9,7 +9,9 @@ folder, which is what tests and single-machine runs need.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -78,16 +80,18 @@ def work_dir(spark: SparkSession) -> str:
     return path
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """Folder for a job's output table.
+def output_dir(spark: SparkSession, name: str, source: str) -> str:
+    """Folder for the output tables of a job over the export at ``source``.
 
     ``roadstats.output.dir`` names the root when set; otherwise tables go
-    under the working folder.  The same name always maps to the same folder,
-    so a rerun replaces the earlier output.
+    under the working folder.  The same job and export always map to the same
+    folder, so a rerun replaces the earlier output; another export has its own.
     """
     root = spark.conf.get("roadstats.output.dir", None) or _join(
         work_dir(spark), "tables")
-    return _join(root, name)
+    source = source.rstrip("/")
+    label = re.sub(r"\W+", "_", source.rsplit("/", 1)[-1])
+    return _join(root, name, f"{label}-{hashlib.sha256(source.encode()).hexdigest()[:12]}")
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:

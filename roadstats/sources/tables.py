@@ -1,4 +1,4 @@
-"""The six crash tables: declared schemas, readers and cleaning.
+"""The crash tables: declared schemas, readers and cleaning.
 
 A crash is ``crash_id``; a unit (vehicle, pedestrian, cyclist) is
 ``(crash_id, unit_nbr)``; a person is ``(crash_id, unit_nbr, prsn_nbr)``.
@@ -44,9 +44,12 @@ SCHEMAS: dict[str, T.StructType] = {
     "restrictions": _schema(
         ("crash_id", _L), ("unit_nbr", _I), ("drvr_lic_restric_id", _S)),
     "damages": _schema(("crash_id", _L), ("damaged_property", _S)),
+    "receipts": _schema(("crash_id", _L), ("unit_nbr", _I), ("received_ts", _TS)),
 }
 
-TABLES = tuple(SCHEMAS)
+# The tables of a crash export.  Receipts are kept beside it: when the record of a
+# unit was received.
+TABLES = tuple(t for t in SCHEMAS if t != "receipts")
 
 # Columns an analysis relies on; a table missing one of them is rejected at
 # load time.  Other columns are optional and kept when present.
@@ -61,6 +64,7 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "endorsements": ("crash_id", "unit_nbr", "drvr_lic_endors_id"),
     "restrictions": ("crash_id", "unit_nbr"),
     "damages": ("crash_id", "damaged_property"),
+    "receipts": ("crash_id", "received_ts"),
 }
 
 UNIT_KEY = ("crash_id", "unit_nbr")
@@ -80,12 +84,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     that the analyses rely on is an error.
     """
     path = table_path(data_dir, name)
-    found = spark.read.parquet(path).schema
-    missing = [c for c in REQUIRED_COLUMNS[name] if c not in found.names]
+    found = spark.read.parquet(path)
+    missing = [c for c in REQUIRED_COLUMNS[name] if c not in found.columns]
     if missing:
         raise ValueError(f"table {name!r} lacks required columns {missing}")
     declared = {f.name: f for f in SCHEMAS[name].fields}
-    return spark.read.schema(T.StructType([declared.get(f.name, f) for f in found.fields])).parquet(path)
+    schema = T.StructType([declared.get(f.name, f) for f in found.schema.fields])
+    if [f.dataType for f in schema.fields] == [f.dataType for f in found.schema.fields]:
+        return found
+    return spark.read.schema(schema).parquet(path)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:

@@ -11,7 +11,9 @@ running results:
 * :func:`start_running_counts` -- counts per group, rewritten as a small
   table after each micro-batch (complete mode; the result has one row per
   group, so it stays small);
-* :func:`crashes_per_day` -- distinct crashes and units per UTC day.
+* :func:`crashes_per_day` -- distinct crashes and units per UTC day;
+* :func:`fatality_notices` -- killed persons with their vehicle, once the rows of
+  both have arrived.
 
 State and progress live in the checkpoint folder, so a stopped stream
 restarted on the same checkpoint neither loses nor repeats rows or counts.
@@ -25,10 +27,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from roadstats.functions.predicates import matches, mentions
 from roadstats.functions.times import utc_date
-from roadstats.sources.tables import SCHEMAS, is_folder, table_path
+from roadstats.sources.tables import SCHEMAS, UNIT_KEY, is_folder, read_table, table_path
 
 # The final result of each stream equals these batch statements over the
 # raw tables.
@@ -52,17 +55,24 @@ SELECT DISTINCT *,
             WHEN lower(charge) LIKE '%alcohol%' THEN 'alcohol' ELSE 'speed' END AS kind
 FROM charges WHERE lower(charge) LIKE '%alcohol%' OR lower(charge) LIKE '%speed%'
 """
+STREAMING_FATALITY_NOTICES_SQL = """
+SELECT DISTINCT p.crash_id, p.unit_nbr, p.prsn_nbr, p.prsn_death_ts, u.crash_ts, u.veh_make_id, u.veh_body_styl_id
+FROM persons p JOIN units u ON u.crash_id = p.crash_id AND u.unit_nbr = p.unit_nbr
+WHERE p.prsn_injry_sev_id = 'KILLED'
+"""
 
 
 def table_stream(spark: SparkSession, source_dir: str, table: str,
                  pattern: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None,
+                 schema: StructType | None = None) -> DataFrame:
     """Stream the files of one crash table arriving in ``source_dir``.
 
     ``pattern`` selects the table's files (default ``<table>*.parquet``);
-    the declared schema is used, so files are never inferred.
+    the declared schema is used unless another is given, so files are never
+    inferred.
     """
-    reader = (spark.readStream.schema(SCHEMAS[table])
+    reader = (spark.readStream.schema(schema or SCHEMAS[table])
               .option("pathGlobFilter", pattern or f"{table}*.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -70,11 +80,14 @@ def table_stream(spark: SparkSession, source_dir: str, table: str,
 
 
 def export_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int = 100) -> DataFrame:
-    """Stream one table of an export, whether it is a single file or a folder of part files."""
-    path = table_path(data_dir, table)
+    """Stream one table of an export, whether it is a single file or a folder of part files.
+
+    Columns beyond the declared ones are kept, as in `read_table`, since rows that differ
+    only there are different rows."""
+    path, schema = table_path(data_dir, table), read_table(spark, data_dir, table).schema
     if is_folder(spark, path):
-        return table_stream(spark, path, table, "*.parquet", max_files_per_trigger)
-    return table_stream(spark, data_dir, table, f"{table}.parquet", max_files_per_trigger)
+        return table_stream(spark, path, table, "*.parquet", max_files_per_trigger, schema)
+    return table_stream(spark, data_dir, table, f"{table}.parquet", max_files_per_trigger, schema)
 
 
 def _trigger(writer, once: bool):
@@ -110,6 +123,27 @@ def start_charge_alerts(charges: DataFrame, sink_dir: str, checkpoint_dir: str,
     return _trigger(writer, once).start()
 
 
+def fatality_notices(persons: DataFrame, units: DataFrame) -> DataFrame:
+    """Each killed person with their vehicle, once, when both have arrived.
+
+    Person and unit rows are two streams; either may come first, however late the other
+    is.  So the state keeps the killed persons and the vehicles seen, without a time
+    limit, but only the columns of a notice.  Both sides are deduplicated before they
+    meet: repeated rows, and corrections of other columns, then make no further notice.
+    """
+    killed = persons.where(matches(prsn_injry_sev_id="KILLED")).select(*UNIT_KEY, "prsn_nbr", "prsn_death_ts").dropDuplicates()
+    vehicles = units.select(*UNIT_KEY, "crash_ts", "veh_make_id", "veh_body_styl_id").dropDuplicates()
+    return killed.join(vehicles, list(UNIT_KEY))
+
+
+def start_notices(notices: DataFrame, sink_dir: str, checkpoint_dir: str, once: bool = True) -> StreamingQuery:
+    """Append notices to Parquet files in ``sink_dir``.  The folder's log of finished
+    batches and the checkpoint keep a restart from repeating or losing any."""
+    writer = (notices.writeStream.format("parquet").option("path", sink_dir)
+              .option("checkpointLocation", checkpoint_dir).outputMode("append"))
+    return _trigger(writer, once).start()
+
+
 def start_running_counts(counts: DataFrame, table_dir: str, checkpoint_dir: str,
                          once: bool = True) -> StreamingQuery:
     """Keep ``table_dir`` equal to the current result of a streaming

@@ -7,13 +7,13 @@ import math
 
 import duckdb
 
-from roadstats.sources.tables import TABLES, table_path
+from roadstats.sources.tables import SCHEMAS, table_path
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(data_dir, name)}')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
