@@ -14,6 +14,9 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -116,7 +119,29 @@ def _join(root: str, *parts: str) -> str:
     return os.path.join(root, *parts)
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `materialize` writes within this block when it ends.
+
+    A job with many steps needs its early tables no longer than itself.  What it
+    returns must not read them, only tables written with ``keep``.
+    """
+    written: list[str] = []
+    before = _temporary.set(written)
+    try:
+        yield
+    finally:
+        _temporary.reset(before)
+        sc = spark.sparkContext
+        for path in written:
+            place = sc._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(sc._jsc.hadoopConfiguration()).delete(place, True)
+
+
+def materialize(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``df`` once as Parquet in a fresh folder under the working
     folder and return the written table.
 
@@ -124,9 +149,13 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     lineage must be cut (iterations).  Unlike a cache, the copy survives the
     loss of an executor and is never matched to a later, different query;
     unlike an RDD checkpoint it is columnar and carries real file sizes, so
-    adaptive execution can still choose broadcast joins from it.
+    adaptive execution can still choose broadcast joins from it.  Within
+    `temporary_tables` it goes with the block unless ``keep`` is set.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, name)
+    written = _temporary.get()
+    if written is not None and not keep:
+        written.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
