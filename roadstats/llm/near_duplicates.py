@@ -28,7 +28,7 @@ from pyspark.sql.functions import arrow_udf
 
 from roadstats.llm.words import SPACED, grams, mix, words_of
 from roadstats.operators.graph import connected_components
-from roadstats.session import materialize
+from roadstats.session import materialize, temporary_tables
 
 
 @dataclass(frozen=True)
@@ -265,6 +265,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
     share a component.  A NULL key is no name for a component, but links still
     lead through its text.
     """
+    with temporary_tables(docs.sparkSession):
+        placed = _placed(docs, shingle, percent, key, text, scheme)
+    smallest = placed.where("group is not null").groupBy("group").agg(F.min(key).alias("component_id"))
+    return placed.join(smallest, "group", "left").select(
+        key, "n_shingles", F.coalesce("component_id", key).alias("component_id"))
+
+
+def _placed(docs: DataFrame, shingle: int, percent: int, key: str, text: str, scheme: Scheme) -> DataFrame:
+    """``key, n_shingles, group`` as a written table; linked documents share a group."""
     factors = _factors(scheme.values)
     kind = docs.schema[key].dataType.simpleString()
 
@@ -319,7 +328,4 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
     links = materialize(_compared(families.join(full_sets(families), "set_id"), scheme, percent), "near_links")
     group = joined(labelled, links, "group").select("set_id", "group")
 
-    placed = materialize(rows.select(key, "n_shingles", "set_id").join(group, "set_id", "left"), "placed_documents")
-    smallest = placed.where("group is not null").groupBy("group").agg(F.min(key).alias("component_id"))
-    return placed.join(smallest, "group", "left").select(
-        key, "n_shingles", F.coalesce("component_id", key).alias("component_id"))
+    return materialize(rows.select(key, "n_shingles", "set_id").join(group, "set_id", "left"), "placed_documents", keep=True)
