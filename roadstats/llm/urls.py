@@ -17,10 +17,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadstats.session import materialize
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: How often URLs with the same ending were blocked, by kind of ending.
 _ENDINGS = ("top_domain", "domain", "file_type")
+_FOLDS = 5
 FEATURES = ("url_length", "depth", "digit_ratio", "entropy", "n_params", "host_labels", "host_hyphens",
             *(f"{name}_rate" for name in _ENDINGS))
 
@@ -71,6 +74,11 @@ def lexical_features(urls: DataFrame, url: str = "url") -> DataFrame:
     })
 
 
+def _rate(blocked: Column, n: Column) -> Column:
+    """The share of blocked URLs, drawn towards a half where few are known."""
+    return (blocked + 1) / (n + 2)
+
+
 def _with_rates(urls: DataFrame, rates: dict[str, DataFrame]) -> DataFrame:
     for name, table in rates.items():
         urls = urls.join(table, name, "left").fillna({f"{name}_rate": 0.5})
@@ -88,19 +96,29 @@ class UrlModel:
             depth: int = 4) -> UrlModel:
         """Train on at most ``max_examples`` labelled URLs, taken in hash order.
 
-        How often each ending was blocked is counted over all labelled URLs.
+        How often each ending was blocked is counted over all labelled URLs.  An example
+        sees only what the other folds of URLs say of its endings, as a new URL would;
+        else an ending that occurs once would tell the label.
         Without examples of both kinds the model repeats the kind there is (allow if none).
         """
         labelled = lexical_features(labelled.select(url, F.col("label").cast("double").alias("label")), url)
         found = {row["label"] for row in labelled.groupBy("label").count().collect()} - {None}
         if len(found) < 2:
             return cls({}, only=max(found, default=0.0))
-        rates = {name: labelled.groupBy(name).agg(
-            ((F.sum("label") + 1) / (F.count("label") + 2)).alias(f"{name}_rate")) for name in _ENDINGS}
+        labelled = labelled.withColumn("fold", F.pmod(F.xxhash64(url, F.lit("fold")), F.lit(_FOLDS)))
         examples = labelled.orderBy(F.xxhash64(url), url).limit(max_examples)
-        data = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(_with_rates(examples, rates))
+        rates = {}
+        for name in _ENDINGS:
+            counts = materialize(labelled.groupBy(name, "fold").agg(F.sum("label").alias("blocked"), F.count("label").alias("n")), "url_endings")
+            total = counts.groupBy(name).agg(F.sum("blocked").alias("all_blocked"), F.sum("n").alias("all"))
+            rates[name] = total.select(name, _rate(F.col("all_blocked"), F.col("all")).alias(f"{name}_rate"))
+            others = counts.join(total, name).select(name, "fold", _rate(F.col("all_blocked") - F.col("blocked"), F.col("all") - F.col("n")).alias(f"{name}_rate"))
+            examples = examples.join(others, [name, "fold"])
+        data = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
+        # The trees read their examples many times.
+        data = materialize(data.select("features", "label"), "url_examples")
         booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, seed=7, maxBins=64)
-        return cls(rates, booster.fit(data.select("features", "label")))
+        return cls(rates, booster.fit(data))
 
     def score(self, urls: DataFrame, url: str = "url") -> DataFrame:
         """``urls`` with ``block_score``, the estimated chance that a URL should be blocked."""
