@@ -12,10 +12,11 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from roadstats.llm.words import text_buffer
@@ -69,15 +70,15 @@ def _chunk_starts(data: np.ndarray, at: np.ndarray) -> np.ndarray:
 class TextEncoder:
     """``encode`` gives the ids of many texts as one array and where each text begins."""
 
-    def __init__(self, path: str, max_cached: int = 300_000):
+    def __init__(self, path: str, max_cached: int = 100_000):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         with open(path, encoding="utf-8") as f:
             layout = json.load(f)
         splitter = layout.get("pre_tokenizer") or {}
         self._by_chunk = (layout["model"]["type"] == "BPE" and not layout.get("normalizer")
                           and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
                           and not splitter.get("add_prefix_space"))
+        self._added = [t["content"] for t in layout.get("added_tokens") or []]
         self._letters = _byte_letters()
         self._known: dict[bytes, bytes] = {}
         self._max_cached = max_cached
@@ -87,6 +88,21 @@ class TextEncoder:
             found = self._tokenizer.encode_batch([t or "" for t in texts.to_pylist()], add_special_tokens=False)
             ids = [np.array(e.ids, np.uint32) for e in found]
             return np.concatenate([np.zeros(0, np.uint32), *ids]), np.cumsum([0, *map(len, ids)])
+        # An added token such as <|endoftext|> is one id wherever a text spells it out.
+        whole = reduce(pc.or_, (pc.match_substring(texts, t) for t in self._added), pa.array([False] * len(texts)))
+        whole = np.flatnonzero(whole.fill_null(False).to_numpy(zero_copy_only=False))
+        if not len(whole):
+            return self._encode_chunks(texts)
+        blank = np.isin(np.arange(len(texts)), whole)
+        ids, first = self._encode_chunks(pc.if_else(pa.array(blank), pa.scalar("", texts.type), texts))
+        found = [e.ids for e in self._tokenizer.encode_batch(texts.take(pa.array(whole)).to_pylist(), add_special_tokens=False)]
+        length = np.zeros(len(texts), np.int64)
+        length[whole] = [len(f) for f in found]
+        ids = np.insert(ids, np.repeat(first[:-1], length), np.concatenate(found).astype(np.uint32))
+        return ids, first + np.concatenate([[0], np.cumsum(length)])
+
+    def _encode_chunks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of texts without added tokens, from those of their distinct chunks."""
         data, at = text_buffer(texts)
         starts = _chunk_starts(data, at)
         if not len(starts):

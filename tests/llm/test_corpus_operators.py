@@ -10,7 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from corpus_pipeline import deduplicate
+from corpus_pipeline import clean, deduplicate, redact
 from roadstats.llm.decontamination import find_contamination
 from roadstats.llm.masked_lm import Shape, score_documents, train
 from roadstats.llm.near_duplicates import Scheme, near_duplicates
@@ -63,6 +63,15 @@ def test_deduplication_keeps_different_texts_whatever_their_ids(spark):
         [(0, text("a")), (0, text("b")), (1, text("c")), (1, text("d")), (2, text("e")), (4, "")])
 
 
+def test_stages_leave_columns_of_the_documents_alone(spark):
+    prose = "\n".join(" ".join(f"word{i}x{j}" for j in range(12)) + "." for i in range(8))
+    docs = spark.createDataFrame([(1, prose + "\nMenu", -7, "mine", 0)], "doc_id int, text string, n_words int, kept string, n_chars int")
+    for stage in (clean, redact):
+        docs = stage(spark, docs, "")
+    assert docs.columns == ["doc_id", "text", "n_words", "kept", "n_chars"]
+    assert [tuple(r) for r in docs.collect()] == [(1, prose, -7, "mine", len(prose))]
+
+
 def test_contamination_equals_a_window_by_window_search(spark):
     rng = random.Random(4)
     items = [" ".join(f"w{rng.randint(0, 40)}" for _ in range(n)) for n in (30, 12, 10, 4, 1)] + [None, "", "?!"]
