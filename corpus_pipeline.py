@@ -7,24 +7,31 @@ to the session's working folder and read again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstats.llm import decontamination, jobs, near_duplicates, packing, quality, secrets
 from roadstats.session import materialize
 
 
-def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """``docs`` with ``n_chars`` true to its text."""
-    if "n_chars" in columns:
-        docs = docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return docs.select(*columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``text`` and otherwise numbered columns, which no result of an operator replaces."""
+    return docs.toDF(*("text" if c == "text" else f"column_{i}" for i, c in enumerate(docs.columns)))
+
+
+def _restored(found: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
+    """The columns of ``docs`` from a frame made of `_numbered`, with ``n_chars`` true to the text."""
+    def column(i: int, c: str) -> Column:
+        if c == "text":
+            return F.col(text)
+        return F.length(text).cast(docs.schema[c].dataType) if c == "n_chars" else F.col(f"column_{i}")
+
+    return found.select(*(column(i, c).alias(c) for i, c in enumerate(docs.columns)))
 
 
 def clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without the lines that fail them."""
-    judged = quality.judge_quality(docs).where("kept")
-    return _with_text(judged.withColumn("text", F.col("clean_text")), docs.columns)
+    return _restored(quality.judge_quality(_numbered(docs)).where("kept"), docs, "clean_text")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,12 +54,12 @@ def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that share no window of words with a benchmark."""
     benchmark = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
-    return decontamination.find_contamination(docs, benchmark).where("n_hit = 0").select(*docs.columns)
+    return _restored(decontamination.find_contamination(_numbered(docs), benchmark).where("n_hit = 0"), docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with secrets replaced by a mark."""
-    return _with_text(secrets.redact_secrets(docs), docs.columns)
+    return _restored(secrets.redact_secrets(_numbered(docs)), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
