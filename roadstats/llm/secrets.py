@@ -1,7 +1,8 @@
 """Secret scan by assignment-aware lexing.
 
 Source code and configuration files give names to their literals.  The scan
-reads every ``name = literal`` (also ``:``, ``:=``, ``=>`` and ``name: type =``), follows
+reads every ``name = value`` (also ``:``, ``:=``, ``=>``, ``name: type =`` and
+``#define name``), takes the value apart into strings, brackets and operators, follows
 constants that are assigned on to other names, and scores each literal by the
 names it reaches: a random-looking value called ``db_password`` is a secret,
 the same value called ``colour`` is not.  Three fixed patterns (labelled
@@ -32,12 +33,19 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _MIN_LABELLED, _MIN_ACCESS = 12, 18
 
-#: An assignment sign, and what may stand on either side of it.
+#: An assignment sign, and the end of the name before it.
 _SIGN = re.compile(r":=|=>|(?<![=!<>:])[=:](?![=:/])")
-_NAME = re.compile(r"""([A-Za-z_$][\w$.-]{0,127})["'`\]]{0,2}\Z""", re.A)
-_LITERAL = re.compile(
-    r"""[\x20\t]*(?:"([^"\n]*)"|'([^'\n]*)'|`([^`\n]*)`|([^\s"'`,;(){}\[\]<>]+))""")
-_NAME_ROOM = 150
+_NAME = re.compile(r"""([A-Za-z_$][\w$.-]*)["'`\]]{0,2}\Z""", re.A)
+_DEFINE = re.compile(r"#[\x20\t]*define[\x20\t]+(\w+)(?=[\x20\t])", re.A)
+
+#: Strings with a prefix such as b, r or f; an escaped quote doesn't end one.
+_STRING = re.compile(r"""(?:[bBrRfFuUL]{1,2}|u8|[$@]{1,2})?(?:"{3}((?:\\[\s\S]|(?!"{3})[^\\])*+)"{3}|'{3}((?:\\[\s\S]|(?!'{3})[^\\])*+)'{3}"""
+                     r"""|"((?:\\.|[^"\\\n])*+)"|'((?:\\.|[^'\\\n])*+)'|`((?:\\[\s\S]|[^`\\])*+)`)""")
+_BARE = re.compile(r"""(?![=:])[^\s"'`,;(){}\[\]<>]+""")
+_BARE_IN_BRACKETS = re.compile(r"""[^\s"'`,;(){}\[\]<>=:]+""")
+_GAP, _WIDE_GAP = re.compile(r"(?:[\x20\t]|\\\n)*"), re.compile(r"\s*")
+#: What joins two values of one expression.
+_JOINT = re.compile(r"(?:or|and|if|else)\b|\|\||&&|\?\?|[?+.%]")
 
 #: Words in a name that tell of a secret, with their weight; a value needs a score of 1.
 SENSITIVE = {
@@ -75,10 +83,55 @@ def _name_before(text: str, end: int) -> str:
     """The name that stands before a sign, with any number of blanks between them."""
     while end and text[end - 1] in " \t":
         end -= 1
-    name = _NAME.search(text[max(0, end - _NAME_ROOM):end])
+    room = 64
+    while (name := _NAME.search(text, max(0, end - room), end)) and name.start() == end - room > 0:
+        room *= 4
     return name[1] if name else ""
 
 
+@dataclass
+class _Binding:
+    """What an assignment gives to its name: literals by position, and other names.
+
+    The first of ``names`` is its own; any other only tells how sensitive it is."""
+
+    names: list[str]
+    literals: list[tuple[int, int]]
+    others: list[str]
+
+
+def _expression(text: str, at: int) -> tuple[list[tuple[int, int]], list[str], int]:
+    """The literals and names in the value that begins at a place, and where its first part ends.
+
+    Strings may have prefixes, stand in brackets, in calls or behind an operator.  A
+    value ends with its line unless a bracket is open.
+    """
+    literals, others, first, depth, open_ = [], [], 0, 0, True
+    while True:
+        at = (_WIDE_GAP if depth else _GAP).match(text, at).end()
+        sign = text[at:at + 1]
+        if part := _STRING.match(text, at):
+            literals.append(part.span(part.lastindex))
+            at, open_ = part.end(), False
+        elif sign and sign in "([":
+            at, depth, open_ = at + 1, depth + 1, True
+            continue
+        elif sign and sign in ")]" and depth:
+            at, depth, open_ = at + 1, depth - 1, False
+        elif sign == "," and depth:
+            at, open_ = at + 1, True
+        elif not open_ and (part := _JOINT.match(text, at)):
+            at, open_ = part.end(), True
+        elif open_ and (part := (_BARE_IN_BRACKETS if depth else _BARE).match(text, at)):
+            at, open_ = part.end(), False
+            if text[at:at + 1] not in ("(", "["):  # else it is what is called
+                literals.append(part.span())
+                others.append(part[0])
+        else:
+            return literals, others, first or at
+        first = first or at
+
+
 def _is_type(said: str) -> bool:
     """Whether the words between ``:`` and ``=`` can be a type, such as ``dict[str, str] | None``."""
     depth = 0
@@ -89,32 +142,56 @@ def _is_type(said: str) -> bool:
     return not depth and not said.isspace() and said != ""
 
 
-def _literals(text: str) -> Iterator[Finding]:
-    """Literals whose own name, or a name they are assigned on to, is sensitive."""
-    constants: dict[str, tuple[int, int]] = {}
-    told: dict[tuple[int, int], float] = {}
-    colon = None  # if the last sign was one: its name, its end, the end of its value, and what told held for that
+def _bindings(text: str) -> list[_Binding]:
+    """All assignments of a text, with ``name: type = value`` as one."""
+    found = []
+    colon = None  # if the last sign was one: its binding, where its value begins and where the first part of that ends
     for sign in _SIGN.finditer(text):
         own = name = _name_before(text, sign.start())
-        value = _LITERAL.match(text, sign.end())
-        if colon and sign[0] == "=" and value and colon[2] <= sign.start() and _is_type(text[colon[1]:sign.start()]):
-            name, at, end, span, before = colon
+        literals, others, first = _expression(text, sign.end())
+        if colon and sign[0] == "=" and literals and colon[2] <= sign.start() and _is_type(text[colon[1]:sign.start()]):
+            before, at, end = colon
+            name = before.names[0]
             # A type is no value; one with digits, or with a further word behind it, may be.
-            if span and not re.search(r"\d", text[at:end]) and not text[end:sign.start()].strip()[:1].isalnum():
-                told[span] = before
-        colon = (name, sign.end(), sign.end(), None, 0.0) if name and sign[0] == ":" else None
-        if not name or not value:
+            if not re.search(r"\d", text[at:end]) and not text[end:sign.start()].strip()[:1].isalnum():
+                before.literals, before.others = [], []
+        colon = None
+        if name and literals:
+            # In prose the words after a colon are no type, so both names count.
+            found.append(_Binding([name, own], literals, others))
+        if name and sign[0] == ":":
+            colon = found[-1] if literals else _Binding([name], [], []), sign.end(), first
+    for name in _DEFINE.finditer(text):
+        literals, others, _ = _expression(text, name.end())
+        found.append(_Binding([name[1]], literals, others))
+    return found
+
+
+def _literals(text: str) -> Iterator[Finding]:
+    """Literals whose own name, or a name they are assigned on to, is sensitive.
+
+    Constants are followed whether they are assigned before or after their use, and
+    through any number of names.
+    """
+    bindings = _bindings(text)
+    of_name: dict[str, list[_Binding]] = {}
+    for b in bindings:
+        of_name.setdefault(b.names[0], []).append(b)
+    reached: dict[int, float] = {}
+    # The most sensitive names go first, so each binding is visited once.
+    todo = sorted(((max(map(_sensitivity, b.names)), i, b) for i, b in enumerate(bindings)), key=lambda t: t[:2])
+    while todo:
+        score, i, b = todo.pop()
+        if id(b) in reached or not score:
             continue
-        span = value.span(value.lastindex)
-        if value.lastindex == 4:  # a bare word may name an earlier constant
-            span = constants.get(value[4], span)
-        constants[name] = span
-        if colon:
-            colon = name, sign.end(), value.end(), span, told.get(span, 0.0)
-        # In prose the words after a colon are no type, so both names count.
-        told[span] = max(told.get(span, 0.0), _sensitivity(name), _sensitivity(own))
+        reached[id(b)] = score
+        todo += [(score, i, target) for name in b.others for target in of_name.pop(name, ())]
+    told: dict[tuple[int, int], float] = {}
+    for b in bindings:
+        for span in b.literals:
+            told[span] = max(told.get(span, 0.0), reached.get(id(b), 0.0))
     for (start, end), score in told.items():
-        if score and score + _randomness(text[start:end]) >= 1.6:
+        if score and text[start:end] not in of_name and score + _randomness(text[start:end]) >= 1.6:
             yield Finding("literal", start, end, start)
 
 
