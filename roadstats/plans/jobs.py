@@ -10,12 +10,14 @@ from roadstats.plans import analyses as A
 from roadstats.plans import columns as C
 from roadstats.plans import estimates as E
 from roadstats.plans import model as M
+from roadstats.plans import overlaps as T
 from roadstats.plans import profiles as P
 from roadstats.plans import quality as Q
 from roadstats.plans import risk as R
 from roadstats.plans import table_operations as O
 from roadstats.plans import timeliness as L
 from roadstats.plans import vehicles as V
+from roadstats.plans.archive import write_archive
 from roadstats.plans.release import release_persons
 from roadstats.session import materialize, output_dir, run_dir
 from roadstats.sources.tables import TABLES, load_clean, read_table
@@ -321,6 +323,19 @@ def public_person_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return release_persons(load_clean(spark, data_dir, "persons"), output_dir(spark, "public_person_release", data_dir))
 
 
+def charges_made_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.charges_made_together(read_table(spark, data_dir, "charges"))
+
+
+def alcohol_evidence_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.alcohol_evidence_overlap(*(read_table(spark, data_dir, t) for t in ("units", "persons", "charges")))
+
+
+def monthly_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores every clean table by month of the crash and returns what each month holds."""
+    return write_archive({t: load_clean(spark, data_dir, t) for t in TABLES}, output_dir(spark, "monthly_archive", data_dir))
+
+
 # Validation ---------------------------------------------------------------------------
 
 def orphan_person_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,6 +417,13 @@ def repeat_vehicle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.repeat_vehicle_groups(read_table(spark, data_dir, "units"))
 
 
+def vehicle_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the crash history of every vehicle as a table and returns it."""
+    path = output_dir(spark, "vehicle_histories", data_dir)
+    V.vehicle_histories(load_clean(spark, data_dir, "units")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def approx_distinct_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.approx_distinct_crashes({t: read_table(spark, data_dir, t) for t in TABLES})
 

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadstats.plans import jobs
+from roadstats.plans.archive import read_archive, write_archive
 from roadstats.plans.columns import column_profile
 from roadstats.plans.exports import changed_records, compare_exports
 from roadstats.plans.release import coarse_persons, read_release_report, release_persons
@@ -146,6 +147,21 @@ def test_profile_of_an_empty_table(spark):
     assert {tuple(r) for r in got} == {("damages", "crash_id", "bigint", 0, 0, 0, None, None), ("damages", "damaged_property", "string", 0, 0, 0, None, None)}
 
 
+# Archive by month ------------------------------------------------------------------------------
+
+def test_a_month_of_the_archive_is_read_alone(spark, odd, scratch):
+    tables = {t: load_clean(spark, odd, t) for t in ("persons", "units")}
+    counts = write_archive(tables, scratch)
+    month = counts.where("month != 'unknown'").orderBy("month").head().month
+    stored = read_archive(spark, scratch, "persons", tables["persons"].schema)
+    files = stored.where(F.col("crash_month") == month).select(F.input_file_name()).distinct().collect()
+    assert files and all(f"crash_month={month}" in f[0] for f in files)
+    assert "PartitionFilters: [isnotnull(crash_month" in stored.where(F.col("crash_month") == month)._jdf.queryExecution().toString()
+    before = Counter(tuple(r) for r in tables["persons"].collect())
+    write_archive(tables, scratch)  # a rerun replaces the archive
+    assert Counter(tuple(r)[:-1] for r in read_archive(spark, scratch, "persons", tables["persons"].schema).collect()) == before
+
+
 # Timeliness -----------------------------------------------------------------------------------
 
 def test_expected_counts_by_hand(spark):
