@@ -15,7 +15,7 @@ from roadstats.llm.decontamination import find_contamination
 from roadstats.llm.masked_lm import Shape, score_documents, train
 from roadstats.llm.near_duplicates import Scheme, near_duplicates
 from roadstats.llm.packing import pack_documents, pack_histogram
-from roadstats.llm.passages import shared_passages
+from roadstats.llm.passages import close_runs, passages_of_pairs, shared_passages
 from roadstats.llm.warc import resolve_revisits
 
 SCHEMA = "doc_id long, text string, end string"
@@ -202,3 +202,22 @@ def test_revisits_take_the_latest_earlier_response(spark):
         3: ("resolved", 1, "one"), 4: ("resolved", 1, "one"), 5: ("changed", None, None),
         6: ("unchecked", 2, "two"), 7: ("missing", None, None), 8: ("missing", None, None)}
     assert found[3].headers == {"etag": 'W/"1"', "content-length": "9", "age": "5"}
+
+
+def test_only_pairs_that_share_a_common_phrase_are_sorted_out():
+    """Made-up word hashes: half of the pairs share 60 words with every eighth changed, all share a phrase of 9."""
+    rng = np.random.default_rng(3)
+    mine, theirs = [], []
+    for i in range(200):
+        a, b = (rng.integers(0, 1 << 32, rng.integers(100, 400), np.uint32) for _ in range(2))
+        b[5:14] = a[20:29]
+        if i % 2:
+            b[-70:-10] = a[-65:-5]
+            b[-66:-10:9] += 1
+        mine.append(a)
+        theirs.append(b)
+    runs, many = close_runs(mine, theirs, 8, 50, 0.8)
+    assert set(runs[:, 0]) == set(range(1, 200, 2)) and not many.any()
+    found = list(passages_of_pairs(mine, theirs, 8, 50, 0.8))
+    assert [len(f) for f in found] == [0, 1] * 100
+    assert close_runs([mine[0][:0]], [theirs[0]], 8, 50, 0.8)[0].shape == (0, 5)
