@@ -89,8 +89,9 @@ def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Words that lie in a three-word window found twice or more.
 
-    Hashes of the windows are sorted with their positions in the low bits;
-    equal neighbours are repeated windows.  The answer is the length of the
+    Hashes of the windows are sorted with their positions in the low bits.
+    Neighbours with equal high bits may be repeated windows; sorted once more by
+    their whole hashes, those that are show.  The answer is the length of the
     union of their spans.
     """
     shift = F.length(F.bin(F.size(words).cast("long")))
@@ -99,7 +100,7 @@ def _repeated_words(words: Column) -> Column:
         packed = F.sort_array(F.transform(grams, lambda h, i: F.call_function(
             "shiftleft", F.call_function("shiftright", h, shift), shift).bitwiseOR(i.cast("long"))))
         return F.when(F.size(F.array_distinct(grams)) == F.size(grams), F.lit(0).cast("long")).otherwise(
-            _bind(F.struct(packed.alias("order"), shift.alias("shift")), of_order))
+            _bind(F.struct(packed.alias("order"), shift.alias("shift"), grams.alias("grams")), of_order))
 
     def of_order(bound: Column) -> Column:
         order, bits = bound["order"], bound["shift"]
@@ -107,9 +108,17 @@ def _repeated_words(words: Column) -> Column:
         def same(v, j):
             return F.coalesce(F.call_function("shiftright", v.bitwiseXOR(F.get(order, j)), bits) == 0, F.lit(False))
 
-        at = F.sort_array(F.transform(
+        at = F.transform(
             F.filter(order, lambda v, j: same(v, j + 1) | same(v, j - 1)),
-            lambda v: v - F.call_function("shiftleft", F.call_function("shiftright", v, bits), bits)))
+            lambda v: v - F.call_function("shiftleft", F.call_function("shiftright", v, bits), bits))
+        return _bind(F.sort_array(F.transform(at, lambda p: F.struct(
+            F.get(bound["grams"], p.cast("int")).alias("gram"), p.alias("at")))), of_windows)
+
+    def of_windows(windows: Column) -> Column:
+        def same(v, j):
+            return F.coalesce(F.get(windows, j)["gram"] == v["gram"], F.lit(False))
+
+        at = F.sort_array(F.transform(F.filter(windows, lambda v, j: same(v, j + 1) | same(v, j - 1)), lambda v: v["at"]))
         # Each window adds three words, less what the one before has covered.
         return F.aggregate(
             at, F.struct(F.lit(0).cast("long").alias("total"), F.lit(-3).cast("long").alias("last")),
