@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadstats.session import materialize, temporary_tables
 from roadstats.sources.tables import clean
 
 _LEDGER_SCHEMA = "batch string, version bigint, rows bigint"
@@ -64,7 +65,9 @@ class AppendOnlyTable:
     compared with the table by hash first -- a scan and shuffle of one
     8-byte column instead of every stored row in full -- and only batch rows
     whose hash is already held (repeats, and the rare collision) are
-    compared column by column with the stored rows of the same hash.
+    compared column by column with the stored rows of the same hash.  The
+    hashes found are written first, so Spark knows how few they are and leaves
+    all other rows, new and stored, where they are.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -88,26 +91,26 @@ class AppendOnlyTable:
             return None
         return self._stored(entries).drop(_ROW_HASH)
 
+    @staticmethod
+    def _not_held(rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """Those of the distinct ``rows`` that ``stored`` lacks."""
+        held = materialize(rows.select(_ROW_HASH).join(stored.select(_ROW_HASH), _ROW_HASH, "left_semi").distinct(), "held_hashes")
+        columns = [c for c in rows.columns if c != _ROW_HASH]
+        same_hash, stored_same = (df.join(held, _ROW_HASH, "left_semi").select(*columns) for df in (rows, stored))
+        return rows.join(held, _ROW_HASH, "left_anti").unionByName(_with_row_hash(same_hash.subtract(stored_same)))
+
     def apply(self, batch: DataFrame, batch_id: str) -> int:
         """Add the batch's rows not yet held; returns how many were added
         (0 when the batch was applied before)."""
         entries = self.ledger.entries()
         if batch_id in {b for b, _ in entries}:
             return 0
-        rows = _with_row_hash(clean(batch))
-        if not entries:
-            fresh = rows
-        else:
-            stored = self._stored(entries)
-            held = stored.select(_ROW_HASH)
-            surely_new = rows.join(held, _ROW_HASH, "left_anti")
-            same_hash = rows.join(held, _ROW_HASH, "left_semi")
-            stored_same = (stored.join(same_hash.select(_ROW_HASH), _ROW_HASH, "left_semi")
-                           .select(*batch.columns))
-            also_new = _with_row_hash(same_hash.select(*batch.columns).subtract(stored_same))
-            fresh = surely_new.unionByName(also_new)
         version = (entries[-1][1] + 1) if entries else 0
-        fresh.write.mode("overwrite").parquet(self._folder(version))
+        with temporary_tables(self.spark):
+            fresh = _with_row_hash(clean(batch))
+            if entries:
+                fresh = self._not_held(materialize(fresh, "batch_rows"), self._stored(entries))
+            fresh.write.mode("overwrite").parquet(self._folder(version))
         added = self.spark.read.parquet(self._folder(version)).count()
         self.ledger.record(batch_id, version, added)
         return added

@@ -8,9 +8,10 @@ import os
 import shutil
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from roadstats.operators.incremental import AppendOnlyTable, UpsertTable, latest_per_key
+from roadstats.operators.incremental import AppendOnlyTable, UpsertTable, _with_row_hash, latest_per_key
 from roadstats.plans import jobs
 from roadstats.sources.tables import SCHEMAS, read_table
 from roadstats.streaming import streams as S
@@ -230,3 +231,28 @@ def test_append_only_table_compares_full_rows_when_hashes_collide(spark, scratch
     assert table.apply(spark.createDataFrame([(1, "a"), (2, None)], schema), "b0") == 2
     assert table.apply(spark.createDataFrame([(1, "a"), (2, None), (3, "c"), (1, "b")], schema), "b1") == 2
     assert _rows(table.table()) == Counter([(1, "a"), (2, None), (3, "c"), (1, "b")])
+
+
+@pytest.fixture()
+def large_tables(spark):
+    """Lets tables of a few thousand rows count as too large to be sent to every task."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "3000")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_new_rows_are_not_shuffled_to_find_the_few_held(spark, scratch, large_tables):
+    numbers = spark.range(20000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    table = AppendOnlyTable(spark, os.path.join(scratch, "t"))
+    assert table.apply(numbers.where("id < 10000"), "b0") == 10000
+    _with_row_hash(numbers.where("id >= 9990")).write.parquet(os.path.join(scratch, "rows"))
+    fresh = table._not_held(spark.read.parquet(os.path.join(scratch, "rows")), table._stored(table.ledger.entries()))
+    assert "SortMergeJoin [_row_hash" not in _plan(fresh)
+    assert fresh.count() == 10000
+    assert table.apply(numbers.where("id >= 9990"), "b1") == 10000
+    assert table.table().count() == 20000
