@@ -52,6 +52,7 @@ class _Ledger:
 
 _ROW_HASH = "_row_hash"
 _BUCKET = "_bucket"
+_FILES_OF_A_BUCKET = 16
 
 
 def _with_row_hash(df: DataFrame) -> DataFrame:
@@ -133,7 +134,9 @@ class UpsertTable:
 
     Keys are spread over ``buckets`` by hash.  A merge rewrites only the buckets
     that its batch touches, each into a folder of its own version; the table is
-    the newest version of every bucket.
+    the newest version of every bucket.  Rows that stay are copied without a
+    shuffle, which adds a file or so to a bucket; when buckets have many files,
+    the merge deals their rows anew.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 64):
@@ -168,6 +171,12 @@ class UpsertTable:
             return self.spark.read.parquet(f"{self._folder(entries[-1][1])}/winners").drop(_BUCKET)
         return self._read(newest) if newest else None
 
+    def _kept(self, stored: DataFrame, winners: DataFrame) -> DataFrame:
+        """The stored rows that no winner replaces."""
+        keys = stored.select(*self.keys).join(winners.select(*self.keys), self.keys, "left_semi").distinct()
+        # Written first, so Spark knows how few keys are replaced and leaves all other rows where they are.
+        return stored.join(materialize(keys, "replaced_keys"), self.keys, "left_anti")
+
     def merge(self, batch: DataFrame, batch_id: str) -> int:
         """Merge one batch; returns the number of keys it wrote (0 when the
         batch was merged before)."""
@@ -182,12 +191,17 @@ class UpsertTable:
         touched = [r[_BUCKET] for r in winners.select(_BUCKET).distinct().collect()]
         self.spark.createDataFrame([(b, version) for b in touched], f"{_BUCKET} int, version bigint").coalesce(
             1).write.mode("overwrite").parquet(f"{folder}/touched")
-        merged, held = winners, {b: newest[b] for b in touched if b in newest}
-        if held:
-            kept = self._read(held).join(winners.select(*self.keys), self.keys, "left_anti")
-            merged = kept.select(*batch.columns).withColumn(_BUCKET, bucket).unionByName(winners)
-        # Rebalancing splits buckets that are too large for one task.
-        merged.hint("rebalance", _BUCKET).write.mode("overwrite").partitionBy(_BUCKET).parquet(f"{folder}/rows")
+        merged, held = winners.hint("rebalance", _BUCKET), {b: newest[b] for b in touched if b in newest}
+        with temporary_tables(self.spark):
+            if held:
+                stored = self._read(held)
+                kept = self._kept(stored, winners).select(*batch.columns).withColumn(_BUCKET, bucket)
+                if len(stored.inputFiles()) > _FILES_OF_A_BUCKET * len(held):
+                    merged = kept.unionByName(winners).hint("rebalance", _BUCKET)
+                else:
+                    merged = kept.unionByName(merged)
+            # Rebalancing splits buckets that are too large for one task.
+            merged.write.mode("overwrite").partitionBy(_BUCKET).parquet(f"{folder}/rows")
         keys_written = winners.count()
         self.ledger.record(batch_id, version, keys_written)
         return keys_written

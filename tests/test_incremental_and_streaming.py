@@ -256,3 +256,18 @@ def test_new_rows_are_not_shuffled_to_find_the_few_held(spark, scratch, large_ta
     assert fresh.count() == 10000
     assert table.apply(numbers.where("id >= 9990"), "b1") == 10000
     assert table.table().count() == 20000
+
+
+def test_stored_rows_are_not_shuffled_to_replace_a_few(spark, scratch, large_tables, monkeypatch):
+    numbers = spark.range(10000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    table = UpsertTable(spark, os.path.join(scratch, "u"), ["id"], buckets=4)
+    table.merge(numbers, "b0")
+    batch = spark.range(9990, 12000).select("id", F.lit("new").alias("v"))
+    kept = table._kept(table.table(), batch)
+    assert "Exchange hashpartitioning" not in _plan(kept)
+    assert kept.count() == 9990
+    monkeypatch.setattr("roadstats.operators.incremental._FILES_OF_A_BUCKET", 1)
+    for i in range(3):  # small batches leave few files
+        table.merge(batch.where(F.col("id") % 3 == i), f"b{i + 1}")
+    assert _rows(table.table().groupBy(F.col("v") == "new").count()) == Counter([(False, 9990), (True, 2010)])
+    assert len(table.table().inputFiles()) <= 8
