@@ -76,6 +76,9 @@ def model_input(persons: DataFrame, units: DataFrame) -> DataFrame:
 HASHED_FEATURES = 4096
 MAX_ITERATIONS = 1000
 
+#: Parquet options that keep the size of a file near that of its rows in memory.
+PLAIN_TEXT = {"parquet.enable.dictionary": "false"}
+
 
 def _stages() -> Pipeline:
     # Hashing needs no vocabulary, so dirty codes never gather on the driver.
@@ -111,8 +114,11 @@ def fatality_risk(persons: DataFrame, units: DataFrame) -> DataFrame:
     The model input is written once: fitting passes over it several
     times (class rate, category indexing, gradient steps, scoring), and each
     pass then reads the written rows instead of cleaning and joining again.
+    Spark cuts files into tasks by their size on disk, and dictionaries would
+    shrink these codes to a fraction of the feature vectors that a task holds,
+    so they are written without.
     """
-    data = materialize(model_input(persons, units), "model_input")
+    data = materialize(model_input(persons, units), "model_input", **PLAIN_TEXT)
     return score(fit(data), data)
 
 

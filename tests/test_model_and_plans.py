@@ -8,6 +8,7 @@ import io
 import os
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,3 +123,18 @@ def test_the_fit_stops_because_it_converged(spark, sf0001):
     from roadstats.sources.tables import load_clean
     data = model.model_input(load_clean(spark, sf0001, "persons"), load_clean(spark, sf0001, "units"))
     assert model.fit(data).stages[-1].summary.totalIterations < model.MAX_ITERATIONS
+
+
+def test_model_input_is_written_without_dictionaries(spark):
+    """Tasks are cut by size on disk; dictionaries would give one task far more rows than it can hold."""
+    rows = spark.range(2000).select(F.col("id").alias("crash_id"), F.lit(1).alias("unit_nbr"), F.lit(1).alias("prsn_nbr"),
+                                    F.when(F.col("id") % 3 == 0, "KILLED").alias("prsn_injry_sev_id"))
+    persons, units = (rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                                    for f in SCHEMAS[t]]) for t in ("persons", "units"))
+    files = model.fatality_risk(persons, units).inputFiles()
+    assert files
+    for file in files:
+        meta = pq.read_metadata(file.removeprefix("file://"))
+        texts = [c for g in range(meta.num_row_groups) for i in range(meta.num_columns)
+                 for c in [meta.row_group(g).column(i)] if c.physical_type == "BYTE_ARRAY"]
+        assert not any("DICTIONARY" in e for c in texts for e in c.encodings)
