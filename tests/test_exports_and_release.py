@@ -3,6 +3,7 @@ deliveries: what must hold whatever the data."""
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import shutil
@@ -15,13 +16,14 @@ from pyspark.sql import functions as F
 
 from roadstats.plans import jobs
 from roadstats.plans.archive import read_archive, write_archive
-from roadstats.plans.columns import column_profile
+from roadstats.plans.columns import column_profile, load_and_profile
 from roadstats.plans.exports import changed_records, compare_exports
 from roadstats.plans.release import coarse_persons, read_release_report, release_persons
 from roadstats.plans.timeliness import expected_crash_counts, late_report_share
 from roadstats.session import output_dir
+from roadstats.sources import manifest
 from roadstats.sources.csv import read_csv
-from roadstats.sources.tables import SCHEMAS, load_clean
+from roadstats.sources.tables import SCHEMAS, TABLES, load_clean, read_table
 from roadstats.streaming import streams
 
 
@@ -172,3 +174,21 @@ def test_expected_counts_by_hand(spark):
     assert got == {("2024-01", 1, 4, 4.0), ("2024-02", 0, 2, 4.0)}
     assert {tuple(r) for r in late_report_share(units, receipts).collect()} == {("2024-01", 4, 4, 2, 0.5), ("2024-02", 3, 2, 0, 0.0)}
     assert expected_crash_counts(units.limit(0), receipts).collect() == []
+
+
+def test_text_tables_are_profiled_without_a_second_copy(spark, odd, scratch, monkeypatch):
+    copies = []
+    write = manifest.materialize
+    monkeypatch.setattr(manifest, "materialize", lambda df, name, **options: copies.append(name) or write(df, name, **options))
+    tables = []
+    for t in TABLES:
+        df = read_table(spark, odd, t).selectExpr("crash_id", *[f"cast(NULL AS {k}) AS {c}" for c, k in read_table(spark, odd, t).dtypes if c != "crash_id"])
+        df.write.option("header", "true").csv(f"{scratch}/{t}")
+        tables.append({"name": t, "path": f"{scratch}/{t}", "format": "csv"})
+    with open(f"{scratch}/manifest.json", "w") as out:
+        json.dump({"tables": tables}, out)
+    found = {(r.tbl, r.col): (r.clean_rows, r.filled, r.distinct_values) for r in load_and_profile(spark, f"{scratch}/manifest.json", f"{scratch}/out").collect()}
+    for t in TABLES:
+        n = read_table(spark, odd, t).select("crash_id").distinct().count()
+        assert {v for (tbl, col), v in found.items() if tbl == t and col == "crash_id"} == {(n, n, n)}
+    assert copies == []
