@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 import os
+import time
 from collections import Counter
 
 import pytest
 
+from roadstats.session import materialize
 from roadstats.sources.csv import read_csv
 from roadstats.sources.manifest import (
     ManifestError, load_tables, parse_manifest, read_manifest, write_clean_tables)
@@ -227,3 +229,17 @@ def test_streams_read_tables_of_several_files(spark, scratch, odd):
     from roadstats.sources.tables import load_clean, read_table
     read_table(spark, odd, "persons").repartition(3).write.parquet(f"{scratch}/persons.parquet")
     assert jobs.streaming_person_dedup(spark, scratch).count() == load_clean(spark, odd, "persons").count()
+
+
+def test_a_written_table_leaves_no_shuffle_files(spark):
+    def shuffles() -> set[str]:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {f for f in files.mkString("\n").split("\n") if "/shuffle_" in f}
+
+    before = shuffles()
+    table = materialize(spark.range(1000).repartition(4, "id"), "numbers")
+    until = time.monotonic() + 10  # the files go in the background
+    while shuffles() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert table.count() == 1000
