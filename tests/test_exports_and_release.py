@@ -6,6 +6,7 @@ from __future__ import annotations
 import json
 import os
 import random
+import re
 import shutil
 from collections import Counter
 
@@ -15,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadstats.plans import jobs
-from roadstats.plans.archive import read_archive, write_archive
+from roadstats.plans.archive import dated, read_archive, write_archive
 from roadstats.plans.columns import column_profile, load_and_profile
 from roadstats.plans.exports import changed_records, compare_exports
 from roadstats.plans.release import coarse_persons, read_release_report, release_persons
@@ -164,6 +165,25 @@ def test_a_month_of_the_archive_is_read_alone(spark, odd, scratch):
     assert Counter(tuple(r)[:-1] for r in read_archive(spark, scratch, "persons", tables["persons"].schema).collect()) == before
 
 
+def test_archive_counts_repeats_once_and_moves_rows_by_crash(spark, scratch):
+    """Crash 0 holds most rows; crash 1 has no time."""
+    units = spark.sql("SELECT if(id < 150, 0, id % 150) AS crash_id, cast(id AS int) AS unit_nbr, "
+                      "if(id % 150 = 1 AND id > 150, NULL, timestamp'2024-01-10 00:00:00Z') AS crash_ts FROM range(300)")
+    units = units.union(units).union(units.where("unit_nbr = 7"))
+    notes = units.selectExpr("crash_id", "cast(unit_nbr AS string) AS damaged_property").union(spark.sql("SELECT 999L, 'fence'"))
+    counts = write_archive({"units": units, "damages": notes}, scratch)
+    assert {tuple(r) for r in counts.collect()} == {
+        ("units", "2024-01", 299, 149), ("units", "unknown", 1, 1), ("damages", "2024-01", 299, 149), ("damages", "unknown", 2, 2)}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = dated(notes, spark.range(150).selectExpr("id AS crash_id", "'2024-01' AS crash_month"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Only rows of crashes that hold a large share are dealt by the whole row.
+    assert len(re.findall(r"hashpartitioning\(crash_id#\d+L?, damaged_property#\d+,", plan)) == 1, plan
+
+
 # Timeliness -----------------------------------------------------------------------------------
 
 def test_expected_counts_by_hand(spark):
