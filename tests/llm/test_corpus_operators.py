@@ -8,6 +8,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import clean, deduplicate, redact
@@ -183,6 +184,40 @@ def test_masked_likelihood_prefers_word_order_it_knows(spark):
     assert score[40] is None and score[41] is None
 
 
+def test_masked_likelihood_knows_which_word_follows_among_hundreds(spark):
+    rng = random.Random(3)
+    after = rng.sample(range(400), 400)
+
+    def text(n: int) -> list[str]:
+        """A made-up text in which each word settles the next."""
+        word, out = rng.randrange(400), []
+        for _ in range(n):
+            out.append(f"w{word}x")
+            word = after[word] if rng.random() < 0.95 else rng.randrange(400)
+        return out
+
+    model = train(spark.createDataFrame([(i, " ".join(text(100)), "x") for i in range(400)], SCHEMA))
+    held = [text(60) for _ in range(100)]
+    mixed = [rng.sample(t, len(t)) for t in held]
+    score, _ = model.score(pa.array([" ".join(t) for t in held + mixed]))
+    assert np.mean(score[:100] > score[100:]) >= 0.95
+
+
+def test_masked_likelihood_spells_words_that_are_not_common(spark):
+    # Made-up words of a few syllables; the scrambled ones hold the same letters.
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice(["ka", "lo", "mi", "tu", "re"]) for _ in range(5))
+    docs = spark.createDataFrame([(i, " ".join(word() for _ in range(50)), "x") for i in range(40)], SCHEMA)
+    model = train(docs, shape=Shape(common=5), rounds=1)
+    new = [word() for _ in range(50)]
+    scrambled = ["".join(sorted(w[:-1])) + w[-1] for w in new]
+    score, n = model.score(pa.array([*new, *scrambled, "", None]))
+    assert (score[:50] > score[50:100]).all() and list(n[-2:]) == [0, 0]
+    # All words with one ending and letters together have no more than the whole.
+    letters = np.exp(model.vocabulary.letters.reshape(-1, 256).astype(float)).sum(1)
+    assert np.allclose(letters, 1, atol=1e-4) and np.isclose(model.vocabulary.share.sum(), 1, atol=1e-4)
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     day = lambda d, h=0: dt.datetime(2024, 1, d, h)
     # A made-up crawl of one page under several spellings.
