@@ -5,11 +5,13 @@ and returns a lazy DataFrame.  Each analysis counts at its own grain -- person
 rows, unit-charge pairs, distinct person and value combinations -- and the
 docstrings say which.
 
-Plans pre-aggregate before they join: instead of carrying full-width person
-rows through a shuffle join, persons are first counted per unit key (and the
-value being counted), the other side is reduced to the distinct values per
-key, and the join multiplies counts.  Because a clean table has no repeated
-rows, this gives exactly the counts of the distinct joined combinations.
+Plans carry no full-width rows through a shuffle join and never list pairs.
+Either both sides are first counted per unit key (and the value being
+counted) and the join multiplies counts, or one side is reduced to a single
+row per unit, and the person rows meet it as they are: few persons share a
+unit, so combining them first would cost a shuffle and hardly save a row.
+Because a clean table has no repeated rows, both give exactly the counts of
+the distinct joined combinations.
 
 Each ``*_SQL`` constant states the same result in plain SQL over the raw
 tables; the tests run it on DuckDB and compare.
@@ -32,8 +34,15 @@ from roadstats.sources.tables import PERSON_KEY, UNIT_KEY
 KEY = list(UNIT_KEY)
 
 
-def rows_per_key(df: DataFrame, *cols: str, name: str = "_w") -> DataFrame:
-    """Clean rows per unit key (and ``cols``), the weight a join multiplies."""
+def rows_per_key(df: DataFrame, *cols: str, name: str = "_w", combined: bool = True) -> DataFrame:
+    """Clean rows per unit key (and ``cols``), the weight a join multiplies.
+
+    Without ``combined`` each row stays, with weight 1.  That saves a shuffle
+    where the other side of the join has one row per unit, so that even a unit
+    with many rows is not multiplied.
+    """
+    if not combined:
+        return df.select(*KEY, *cols, F.lit(1).alias(name))
     return df.groupBy(*KEY, *cols).agg(F.count(F.lit(1)).alias(name))
 
 
@@ -198,9 +207,11 @@ SELECT veh_body_styl_id, prsn_ethnicity_id, n FROM ranked WHERE pos = 1
 def ethnicity_by_body_style(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Per body style, the ethnicity most frequent among distinct
     (person row, body style) combinations."""
-    riders = rows_per_key(persons, "prsn_ethnicity_id")
-    styles = units.select(*KEY, "veh_body_styl_id").distinct()
-    freq = weighted_counts(riders.join(styles, KEY),
+    riders = rows_per_key(persons, "prsn_ethnicity_id", combined=False)
+    # Most units have one style.  A struct, since collect_set drops a bare NULL.
+    styles = units.groupBy(*KEY).agg(F.collect_set(F.struct("veh_body_styl_id")).alias("_styles"))
+    by_styles = weighted_counts(riders.join(styles, KEY), "_styles", "prsn_ethnicity_id", name="_w")
+    freq = weighted_counts(by_styles.select("prsn_ethnicity_id", "_w", F.inline("_styles")),
                            "veh_body_styl_id", "prsn_ethnicity_id")
     return pick_top_per_group(freq, "veh_body_styl_id", "prsn_ethnicity_id")
 
@@ -222,9 +233,8 @@ def alcohol_zip_codes(persons: DataFrame, charges: DataFrame, k: int = 5,
                       word: str = "alcohol") -> DataFrame:
     """Top ``k`` driver ZIPs by distinct (person row, alcohol charge text)
     pairs of the person's unit; a NULL ZIP holds a rank."""
-    people = rows_per_key(persons, "drvr_zip")
-    texts = charges.where(mentions("charge", word)).select(*KEY, "charge").distinct()
-    freq = weighted_counts(people.join(texts, KEY), "drvr_zip")
+    texts = rows_per_key(charges.where(mentions("charge", word)).select(*KEY, "charge").distinct())
+    freq = weighted_counts(persons.join(texts, KEY), "drvr_zip")
     return top_rows(freq, count_order(["drvr_zip"]), k)
 
 
@@ -346,52 +356,42 @@ def speeding_makes(endorsements: DataFrame, charges: DataFrame, units: DataFrame
     endorsement, charge, colour, make) combinations over V rows in those
     colours; states are ranked by D rows and makes by D rows in those states.
 
-    Neither V nor D is built at full width.  V is kept as one row per
-    (unit key, endorsement, charge, colour, make) weighted by its number of
-    clean unit rows; D's weight comes from clean person counts per (unit key,
-    licence state).  Colour, state and make only decide membership *after*
-    V and D exist, so one pass over V sums both into one small table: each
-    V row emits its own weight (side ``v``) and, from its unit's list of
-    (state, persons) -- at most one entry per distinct state value -- one
-    weight per state (side ``d``).  That table is written once and all three
-    rankings run on it; the colour and state lists are bounded (10 and 25
-    rows) and broadcast.
+    Neither V nor D is built at full width.  Charges and endorsements only
+    multiply, so V is kept as one row per (unit key, colour, make) with its
+    clean unit rows and its offences, the pairs of charge and endorsement.
+    It holds endorsed speeding units only and is written once, since the
+    colours are ranked on it first.  What a unit has in those colours then
+    travels as one list, at most an entry for each colour and make, to the
+    person rows of that unit.  The weights per state and make are written
+    too, as states and makes are both ranked on them; the colour and state
+    lists are bounded (10 and 25 rows) and broadcast.
     """
     speeding = charges.where(mentions("charge", word)).select(*KEY, "charge").distinct()
     endorsed = (endorsements.where(not_in("drvr_lic_endors_id", placeholders))
                 .select(*KEY, "drvr_lic_endors_id").distinct())
+    offences = (rows_per_key(speeding, name="_c").join(rows_per_key(endorsed, name="_e"), KEY)
+                .select(*KEY, (F.col("_c") * F.col("_e")).alias("_offences")))
     vehicles = rows_per_key(units, "veh_color_id", "veh_make_id", name="_u")
-    v = speeding.join(endorsed, KEY).join(vehicles, KEY)
-
-    drivers = rows_per_key(persons, "drvr_lic_state_id", name="_p")
-    people = drivers.groupBy(*KEY).agg(
-        F.collect_list(F.struct("drvr_lic_state_id", "_p")).alias("_people"))
-    entry = "struct<side:string,drvr_lic_state_id:string,w:bigint>"
-    own = F.struct(F.lit("v").alias("side"), F.lit(None).cast("string").alias("drvr_lic_state_id"),
-                   F.col("_u").cast("bigint").alias("w"))
-    per_state = F.transform(
-        F.coalesce("_people", F.array().cast("array<struct<drvr_lic_state_id:string,_p:bigint>>")),
-        lambda x: F.struct(F.lit("d").alias("side"), x["drvr_lic_state_id"].alias("drvr_lic_state_id"),
-                           x["_p"].cast("bigint").alias("w")))
-    items = F.concat(F.array(own).cast(f"array<{entry}>"), per_state.cast(f"array<{entry}>"))
-    exploded = (v.join(people, KEY, "left")
-                .select("veh_color_id", "veh_make_id", F.explode(items).alias("_it"))
-                .select(F.col("_it.side").alias("side"), "veh_color_id",
-                        F.col("_it.drvr_lic_state_id").alias("drvr_lic_state_id"),
-                        F.when(F.col("_it.side") == "d", F.col("veh_make_id")).alias("veh_make_id"),
-                        F.col("_it.w").alias("w")))
-    weights = materialize(
-        exploded.groupBy("side", "veh_color_id", "drvr_lic_state_id", "veh_make_id")
-        .agg(F.sum("w").cast("bigint").alias("w")), "speeding_weights")
-
-    colour_counts = (weights.where(F.col("side") == "v")
-                     .select("veh_color_id", F.col("w").alias("n")))
+    v = materialize(vehicles.join(offences, KEY), "speeding_vehicles")
+
+    colour_counts = weighted_counts(
+        v.select("veh_color_id", (F.col("_u") * F.col("_offences")).alias("_w")), "veh_color_id")
     colours = top_rows(colour_counts, count_order(["veh_color_id"]), top_colours)
-    d = (weights.where(F.col("side") == "d")
-         .join(F.broadcast(colours.select("veh_color_id")), "veh_color_id", "left_semi"))
-    state_counts = weighted_counts(d, "drvr_lic_state_id", weight="w")
+    coloured = (v.join(F.broadcast(colours.select("veh_color_id")), "veh_color_id", "left_semi")
+                .groupBy(*KEY).agg(F.collect_list(F.struct("veh_make_id", "_offences")).alias("_vehicles")))
+
+    drivers = rows_per_key(persons, "drvr_lic_state_id", name="_p", combined=False)
+    # Stored small, the list would be broadcast, yet it grows with the units.
+    by_vehicles = weighted_counts(drivers.join(coloured.hint("merge"), KEY), "_vehicles", "drvr_lic_state_id",
+                                  weight="_p", name="_p")
+    d = (by_vehicles.select("drvr_lic_state_id", "_p", F.inline("_vehicles"))
+         .select("drvr_lic_state_id", "veh_make_id", (F.col("_p") * F.col("_offences")).alias("w")))
+    weights = materialize(weighted_counts(d, "drvr_lic_state_id", "veh_make_id", weight="w", name="w"),
+                          "speeding_weights")
+
+    state_counts = weighted_counts(weights, "drvr_lic_state_id", weight="w")
     states = top_rows(state_counts, count_order(["drvr_lic_state_id"]), top_states)
-    kept = d.join(F.broadcast(states.select("drvr_lic_state_id")),
-                  "drvr_lic_state_id", "left_semi")
+    kept = weights.join(F.broadcast(states.select("drvr_lic_state_id")),
+                        "drvr_lic_state_id", "left_semi")
     makes = weighted_counts(kept, "veh_make_id", weight="w")
     return top_rows(makes, count_order(["veh_make_id"]), k)

@@ -12,8 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from roadstats.plans import jobs, model
-from roadstats.sources.tables import SCHEMAS, clean, load_clean
+from roadstats.plans import analyses, jobs, model
+from roadstats.sources.tables import SCHEMAS, clean, load_clean, read_table
 
 
 def _data(name):
@@ -92,6 +92,36 @@ def test_filters_reach_the_scan_and_columns_are_pruned(spark):
            "veh_dmag_scl_1_id:string,veh_dmag_scl_2_id:string>" in severe
 
 
+@pytest.mark.parametrize("analysis,others,most", [("ethnicity_by_body_style", "units", 2), ("alcohol_zip_codes", "charges", 3)])
+def test_person_rows_move_once_to_meet_their_unit(spark, analysis, others, most):
+    persons, other = (read_table(spark, _data("sf0.001"), t) for t in ("persons", others))
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # as for tables too large to broadcast
+    try:
+        plan = _plan(getattr(analyses, analysis)(persons, other))
+    finally:
+        spark.conf.set(key, before)
+    assert plan.count("Arguments: hashpartitioning(crash_id#") == most
+
+
+def test_units_with_several_versions_or_no_key_count_by_value(spark):
+    persons = spark.createDataFrame(
+        [(1, 1, 1, "WHITE", "TX"), (1, 1, 2, "WHITE", None), (1, 1, 3, None, "TX"), (2, 1, 1, "BLACK", "LA"), (None, 1, 1, "ASIAN", "TX"), (3, 1, 1, "ASIAN", "TX")],
+        "crash_id long, unit_nbr int, prsn_nbr int, prsn_ethnicity_id string, drvr_lic_state_id string")
+    units = spark.createDataFrame(
+        [(1, 1, "VAN", "RED", "FORD", 1), (1, 1, "VAN", "RED", "FORD", 2), (1, 1, None, "RED", "OPEL", 1), (1, 1, None, None, "SEAT", 1), (2, 1, "VAN", "RED", None, 1), (None, 1, "BUS", "RED", "FORD", 1)],
+        "crash_id long, unit_nbr int, veh_body_styl_id string, veh_color_id string, veh_make_id string, version int")
+    styles = analyses.ethnicity_by_body_style(persons, units)
+    assert {tuple(r) for r in styles.collect()} == {("VAN", "WHITE", 2), (None, "WHITE", 2)}
+
+    charges = spark.createDataFrame([(1, 1, "Speeding"), (1, 1, "SPEED 90"), (1, 1, "Speeding"), (2, 1, "speed"), (3, 1, "speed")], "crash_id long, unit_nbr int, charge string")
+    endorsements = spark.createDataFrame([(1, 1, "A"), (1, 1, "B"), (1, 1, "NONE"), (2, 1, "A"), (3, 1, None)], "crash_id long, unit_nbr int, drvr_lic_endors_id string")
+    makes = analyses.speeding_makes(endorsements, charges, units, persons)
+    # Two persons of unit 1 have a state; each counts for two charges and two endorsements.
+    assert [tuple(r) for r in makes.orderBy("rnk").collect()] == [(1, "FORD", 8), (2, "OPEL", 8), (3, None, 1)]
+
+
 def test_top_k_uses_a_bounded_sort(spark):
     plan = _plan(jobs.top_k_values(spark, _data("sf0.001")))
     assert "TakeOrderedAndProject" in plan
