@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from roadstats.plans import analyses, jobs, model
+from roadstats.plans import analyses, jobs, model, risk
 from roadstats.sources.tables import SCHEMAS, clean, load_clean, read_table
 
 
@@ -122,6 +122,27 @@ def test_units_with_several_versions_or_no_key_count_by_value(spark):
     assert [tuple(r) for r in makes.orderBy("rnk").collect()] == [(1, "FORD", 8), (2, "OPEL", 8), (3, None, 1)]
 
 
+def test_persons_are_cleaned_once_for_all_risk_factors(spark):
+    risks = jobs.injury_risk_factors(spark, _data("sf0.001"))
+    assert not [f for f in risks.inputFiles() if "persons.parquet" in f]
+
+
+def test_risk_factors_of_units_with_several_versions_or_no_key(spark):
+    persons = spark.createDataFrame(
+        [(1, 1, "KILLED", "MALE"), (1, 1, "NOT INJURED", None), (2, 1, None, "MALE"), (None, 1, "KILLED", "MALE")],
+        "crash_id long, unit_nbr int, prsn_injry_sev_id string, prsn_gndr_id string").selectExpr(
+        "*", "'WHITE' AS prsn_ethnicity_id", "'FRONT' AS prsn_occpnt_pos_id")
+    units = spark.createDataFrame(
+        [(1, 1, "VAN", 1), (1, 1, "VAN", 2), (1, 1, None, 1), (2, 1, "VAN", 1), (3, 1, "BUS", 1), (None, 1, "BUS", 1)],
+        "crash_id long, unit_nbr int, veh_body_styl_id string, veh_mod_year int").selectExpr(
+        "*", "'FORD' AS veh_make_id", "'RED' AS veh_color_id", "'NONE' AS contrib_factr_1_id")
+    found = {(r.attribute, r.value): (r.cases, r.hurt) for r in risk.injury_risk_factors(persons, units).collect()}
+    assert found == {
+        ("prsn_gndr_id", "MALE"): (3, 2), ("prsn_gndr_id", None): (1, 0), ("prsn_ethnicity_id", "WHITE"): (4, 2),
+        ("prsn_occpnt_pos_id", "FRONT"): (4, 2), ("veh_body_styl_id", "VAN"): (3, 1), ("veh_body_styl_id", None): (2, 1),
+        ("veh_make_id", "FORD"): (3, 1), ("veh_color_id", "RED"): (3, 1), ("contrib_factr_1_id", "NONE"): (3, 1)}
+
+
 def test_top_k_uses_a_bounded_sort(spark):
     plan = _plan(jobs.top_k_values(spark, _data("sf0.001")))
     assert "TakeOrderedAndProject" in plan
